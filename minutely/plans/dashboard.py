@@ -124,7 +124,8 @@ def product_dimension(feed: DataFrame) -> DataFrame:
     """
     return first_staged(feed.where(F.col("product_id").isNotNull()),
                         "product_name", "category", "unit_price",
-                        key=("product_id",), order=("loaded_at", "file_name", "file_pos"))
+                        key=("product_id",), order=("loaded_at", "file_name", "file_pos")
+                        ).select("product_id", "product_name", "category", "unit_price")
 
 
 def _sales_with_region(feed: DataFrame, *columns: str) -> DataFrame:
@@ -153,12 +154,6 @@ def sales_by_region(feed: DataFrame) -> DataFrame:
     return region_measures(_sales_with_region(feed, "total_amount", "quantity", "order_id"))
 
 
-def _revenue_by_region_product(facts: DataFrame) -> DataFrame:
-    """Revenue per (region, product_id): the map-side-combined input of the product views."""
-    return (facts.where(F.col("product_id").isNotNull())
-            .groupBy("region", "product_id").agg(F.sum("total_amount").alias("revenue")))
-
-
 def revenue_by(facts: DataFrame, dim: DataFrame, attribute: str, by_region: bool = True) -> DataFrame:
     """Revenue per (region,) product attribute, summing products that share the attribute."""
     per_product = (facts.where(F.col("product_id").isNotNull())
