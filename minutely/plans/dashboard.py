@@ -252,6 +252,53 @@ def daily_calendar_sales(feed: DataFrame, cal: DataFrame) -> DataFrame:
             .select("date_key", "day_name", "is_weekend", "revenue", "lines", "units"))
 
 
+# Dashboard names of the nine KPIs.
+KPI_VIEWS = ("spm", "spr", "top_products", "top_category", "tot_revenue", "tot_units", "tot_orders",
+             "average_value", "top_products_per_region")
+
+
+def kpi_views(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
+    """The nine KPIs over one fact DataFrame (region display names, one row per sale)."""
+    names = {
+        "top_products": revenue_by(facts, dim, "product_name"),
+        "top_category": revenue_by(facts, dim, "category"),
+    }
+    totals = facts.agg(F.sum("total_amount").alias("revenue"), F.count_distinct("order_id").alias("n"),
+                       F.sum("quantity").alias("total_units"))
+    return {
+        "spm": facts.groupBy("region", minute_of("order_timestamp").alias("mins"))
+                    .agg(F.count(F.lit(1)).alias("tot_sales")),
+        "spr": region_measures(facts),
+        "top_products": names["top_products"].select("product_name", "revenue", "region")
+                                             .orderBy(F.desc_nulls_last("revenue")),
+        "top_category": names["top_category"].select("category", "revenue", "region")
+                                             .orderBy(F.desc_nulls_last("revenue")),
+        "tot_revenue": facts.groupBy("region").agg(F.sum("total_amount").alias("total_revenue"))
+                            .select("total_revenue", "region"),
+        "tot_units": totals.select("total_units"),
+        "tot_orders": totals.select(F.col("n").alias("total_orders")),
+        "average_value": totals.select(average_half_up("revenue", "n").alias("average_order_value")),
+        "top_products_per_region": top_n_per_region(
+            names["top_products"].withColumnRenamed("revenue", "revenue_of_product"))
+            .select("region", "product_name", "revenue_of_product"),
+    }
+
+
+def register_kpi_views(feed: DataFrame) -> dict[str, DataFrame]:
+    """Refresh the nine KPIs and register them as temporary views for SQL readers.
+
+    The sales are de-duplicated once and checkpointed to the shared folder;
+    all nine views read that one copy instead of re-shuffling the feed.
+    """
+    facts = sales(feed, "region", "product_id", "quantity", "total_amount", "order_id", "order_timestamp") \
+        .withColumn("region", region_name("region")).checkpoint(eager=True)
+    dim = product_dimension(feed).checkpoint(eager=True)
+    views = kpi_views(facts, dim)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
 # --- jobs of (spark, data_dir) -------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,3 +343,13 @@ def category_revenue_job(spark, data_dir):
 
 def daily_calendar_sales_job(spark, data_dir):
     return daily_calendar_sales(_feed(spark, data_dir), calendar(spark))
+
+
+def kpi_dashboard_snapshot_job(spark, data_dir):
+    """Refresh all nine KPIs under their dashboard names; one row per KPI with its row count."""
+    register_kpi_views(_feed(spark, data_dir))
+    counts = [spark.sql(f"SELECT '{name}' AS kpi, count(*) AS row_count FROM {name}") for name in KPI_VIEWS]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

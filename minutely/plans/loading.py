@@ -36,6 +36,8 @@ FROM firsts"""
 
 STAGING_CHANGE_FEED_SQL = f"SELECT * FROM sale_feed WHERE loaded_at > TIMESTAMP '{CONSUMER_POSITION}'"
 
+SALES_JSON_EXPORT_SQL = "SELECT batch_id, CAST(count(*) AS BIGINT) AS lines FROM sale_feed GROUP BY batch_id"
+
 INCREMENTAL_AGGREGATE_REFRESH_SQL = f"""WITH {dashboard.SALE_FACTS_SQL}
 SELECT {dashboard.REGION_NAME_SQL} AS region, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
        CAST(sum(quantity) AS BIGINT) AS total_units
@@ -211,3 +213,13 @@ def product_merge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(start(stream_table(spark, data_dir, "product_changes"), merge.apply,
                         f"{area}/checkpoints/changes"))
     return merge.dimension().select(*products.DIM_COLUMNS)
+
+
+# --- producer files ------------------------------------------------------------------------
+
+def sales_json_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every staged row back out as gzip JSON array files per load batch; count what reads back."""
+    from minutely.sources.stage import read_json_batches, write_json_batches
+    path = job_area(spark, "sales_json_export") + "/stage"
+    write_json_batches(read_table(spark, data_dir, "sale_feed"), path)
+    return read_json_batches(spark, path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
