@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from minutely.functions.columns import region_name
 from minutely.operators import usage
+from minutely.operators.facts import sales
+from minutely.plans.dashboard import REGION_NAME_SQL, SALE_FACTS_SQL
 from minutely.sources.tables import read_table
 
 # The reports are read as of this instant, so their results are repeatable.
@@ -48,6 +52,35 @@ SELECT name, CAST(count(*) AS BIGINT) AS runs,
 FROM runs GROUP BY name"""
 
 
+# A sale is late when it was loaded more than this many seconds after it was made.
+LATE_AFTER_SECONDS = 3600
+
+LATE_ARRIVALS_SQL = f"""WITH {SALE_FACTS_SQL}, lags AS (
+    SELECT {REGION_NAME_SQL} AS region, (epoch_us(loaded_at) - epoch_us(order_timestamp)) // 1000000 AS lag FROM sale_facts)
+SELECT region, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE lag > {LATE_AFTER_SECONDS}) AS BIGINT) AS late_sales,
+       CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM lags GROUP BY region"""
+
+
+def late_arrivals(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per region: sales, sales loaded more than `late_after` seconds after they were made, largest lag.
+
+    The lag is whole elapsed seconds from sale time to load time.
+    """
+    s = sales(feed, "region", "order_timestamp")
+    lag = F.timestamp_diff("SECOND", F.col("order_timestamp"), F.col("loaded_at"))
+    return (s.select(region_name("region").alias("region"), lag.alias("lag"))
+            .groupBy("region")
+            .agg(F.count(F.lit(1)).alias("sales"),
+                 F.count(F.when(F.col("lag") > late_after, F.lit(1))).alias("late_sales"),
+                 F.max("lag").alias("max_lag_seconds")))
+
+
+def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals(read_table(spark, data_dir, "sale_feed"))
+
+
 def longest_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.longest_queries(read_table(spark, data_dir, "query_log"), REPORT_NOW)
 

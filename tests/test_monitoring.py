@@ -15,6 +15,7 @@ CASES = [
     (m.load_history_job, m.LOAD_HISTORY_SQL),
     (m.quota_thresholds_job, m.QUOTA_THRESHOLDS_SQL),
     (m.task_failure_summary_job, m.TASK_FAILURE_SUMMARY_SQL),
+    (m.late_arrivals_job, m.LATE_ARRIVALS_SQL),
 ]
 
 
