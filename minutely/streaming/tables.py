@@ -7,6 +7,7 @@ visible once its row is in the table's commit log; readers skip the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,14 +22,15 @@ class BatchTable:
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.commits = f"{self.path}_commits"
         self._stored = StructType([*self.schema.fields, StructField("batch", LongType())])
-        self._ensure()
 
-    def _ensure(self) -> None:
-        """Create the (empty) table and commit log folders; existing data is untouched."""
-        (self.spark.createDataFrame([], self._stored).write.mode("append")
-         .partitionBy("batch", *self.partition_by).parquet(self.path))
-        (self.spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("append")
-         .partitionBy("batch").parquet(self.commits))
+    def _scan(self, path: str, schema: StructType | str) -> DataFrame:
+        """The stored files at `path`; a table nothing was written to yet reads as empty."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def write(self, df: DataFrame, batch: int, sort_by: tuple[str, ...] = ()) -> None:
         """Replace batch `batch` with `df`, then record it in the commit log."""
@@ -42,14 +44,14 @@ class BatchTable:
          .write.mode("overwrite").parquet(f"{self.commits}/batch={batch}"))
 
     def committed(self, before: int | None = None) -> DataFrame:
-        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits)
+        log = self._scan(self.commits, _COMMIT_SCHEMA)
         if before is not None:
             log = log.where(F.col("batch") < before)
         return log
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """Rows of committed batches (only those below `before` when given)."""
-        rows = self.spark.read.schema(self._stored).parquet(self.path)
+        rows = self._scan(self.path, self._stored)
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         rows = rows.join(self.committed(before).select("batch"), "batch", "left_semi")
