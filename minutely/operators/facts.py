@@ -7,7 +7,7 @@ must count once.  The first staged copy (smallest loaded_at) is the sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutely.functions.columns import region_name
@@ -32,9 +32,24 @@ def first_staged(feed: DataFrame, *columns: str, key: tuple[str, ...] = SALE_KEY
             .select(*key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *carried)]))
 
 
+def first_copies(feed: DataFrame, *columns: str, key: tuple[str, ...] = SALE_KEY,
+                 order: tuple[str, ...] = ("loaded_at",)) -> DataFrame:
+    """Like `first_staged`, for a nearly unique key: a row_number() = 1 filter.
+
+    One hash shuffle on the key and one sort on the reduce side; Spark adds a
+    partial per-key limit before the shuffle, so a key repeated many times is
+    still cut to one row per map task.
+    """
+    carried = [c for c in (columns or feed.columns) if c not in key and c not in order]
+    first = Window.partitionBy(*key).orderBy(*order, *carried)
+    return (feed.select(*key, *order, *carried)
+            .withColumn("_copy", F.row_number().over(first))
+            .where(F.col("_copy") == 1).drop("_copy"))
+
+
 def sales(feed: DataFrame, *columns: str) -> DataFrame:
     """The sales of the feed, one per (file_name, file_pos), with the requested staging columns."""
-    return first_staged(feed, *columns)
+    return first_copies(feed, *columns)
 
 
 def to_fact(staged: DataFrame) -> DataFrame:

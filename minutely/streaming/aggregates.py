@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from minutely.functions.columns import minute_of, region_name
-from minutely.operators.facts import SALE_KEY, first_staged
+from minutely.operators.facts import SALE_KEY, first_copies
 from minutely.streaming.tables import BatchTable
 
 
@@ -35,7 +35,7 @@ class IncrementalAggregate:
         self.seen = BatchTable(spark, f"{root}/seen_sales", "file_name string, file_pos int")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        firsts = first_staged(rows, *self.columns)
+        firsts = first_copies(rows, *self.columns)
         earlier = self.seen.read(before=batch).join(firsts.select("file_name").distinct(), "file_name", "left_semi")
         new = firsts.join(earlier, list(SALE_KEY), "left_anti").persist()
         try:

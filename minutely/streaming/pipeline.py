@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutely.operators import landing as ld
-from minutely.operators.facts import SALE_KEY, STAGING_COLUMNS, first_staged
+from minutely.operators.facts import SALE_KEY, STAGING_COLUMNS, first_copies, first_staged
 from minutely.operators.ids import dense_ids
 from minutely.streaming.tables import BatchTable
 
@@ -97,7 +97,7 @@ class SalesPipeline:
                         .join(known_products, "product_id", "left_anti"))
         self.dim.write(new_products, batch)
 
-        firsts = first_staged(staged, *STAGING_COLUMNS)
+        firsts = first_copies(staged, *STAGING_COLUMNS)
         batch_files = firsts.select("file_name").distinct()
         # Only earlier facts of the files in this batch can repeat a sale of it.
         earlier = (self.fact.read(before=batch).select(*SALE_KEY)
