@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from minutely.functions.columns import minute_of, region_name
 from minutely.operators.facts import SALE_KEY, first_copies
-from minutely.streaming.tables import BatchTable
+from minutely.streaming.tables import BatchTable, KeyRegistry
 
 
 class IncrementalAggregate:
@@ -32,19 +32,18 @@ class IncrementalAggregate:
                  measures: dict[str, Column], columns: tuple[str, ...], schema: str):
         self.spark, self.keys, self.measures, self.columns = spark, keys, measures, columns
         self.snapshots = BatchTable(spark, f"{root}/snapshots", schema)
-        self.seen = BatchTable(spark, f"{root}/seen_sales", "file_name string, file_pos int")
+        self.seen = KeyRegistry(spark, f"{root}/seen_sales")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         firsts = first_copies(rows, *self.columns)
-        earlier = self.seen.read(before=batch).join(firsts.select("file_name").distinct(), "file_name", "left_semi")
-        new = firsts.join(earlier, list(SALE_KEY), "left_anti").persist()
+        new = firsts.join(self.seen.seen(firsts, before=batch), list(SALE_KEY), "left_anti").persist()
         try:
             delta = new.groupBy(*[e.alias(k) for k, e in self.keys.items()]).agg(
                 *[F.sum(e).alias(m) for m, e in self.measures.items()])
             previous = self.snapshot(before=batch)
             merged = (previous.unionByName(delta).groupBy(*self.keys)
                       .agg(*[F.sum(m).alias(m) for m in self.measures]))
-            self.seen.write(new.select(*SALE_KEY), batch)
+            self.seen.add(new, batch)
             self.snapshots.write(merged, batch)
         finally:
             new.unpersist()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutely.operators import landing as ld
 from minutely.operators.facts import SALE_KEY, STAGING_COLUMNS, first_copies, first_staged
 from minutely.operators.ids import dense_ids
-from minutely.streaming.tables import BatchTable
+from minutely.streaming.tables import BatchTable, KeyRegistry
 
 FEED_DDL = ("order_id string, product_id string, product_name string, category string, quantity bigint, "
             "unit_price decimal(10,2), total_amount decimal(10,2), region string, order_timestamp timestamp_ntz, "
@@ -49,6 +49,8 @@ class SalesPipeline:
         self.staging = BatchTable(spark, f"{self.root}/staging", FEED_DDL)
         self.dim = BatchTable(spark, f"{self.root}/dim_product", DIM_DDL)
         self.fact = BatchTable(spark, f"{self.root}/fact_sales", FACT_DDL, partition_by=("sale_date",))
+        self.fact_keys = KeyRegistry(spark, f"{self.root}/fact_keys")
+        self.id_ranges = BatchTable(spark, f"{self.root}/sale_id_ranges", "first_id bigint, last_id bigint")
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -98,18 +100,18 @@ class SalesPipeline:
         self.dim.write(new_products, batch)
 
         firsts = first_copies(staged, *STAGING_COLUMNS)
-        batch_files = firsts.select("file_name").distinct()
         # Only earlier facts of the files in this batch can repeat a sale of it.
-        earlier = (self.fact.read(before=batch).select(*SALE_KEY)
-                   .join(batch_files, "file_name", "left_semi"))
-        new = firsts.join(earlier, list(SALE_KEY), "left_anti")
-        base = self.fact.read(before=batch).select(F.coalesce(F.max("sale_id"), F.lit(0))).first()[0]
+        new = firsts.join(self.fact_keys.seen(firsts, before=batch), list(SALE_KEY), "left_anti")
+        base = self.id_ranges.read(before=batch).select(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
         numbered = dense_ids(new, ["loaded_at", "file_name", "file_pos"], id_col="sale_id", start=base + 1)
         facts = numbered.select(
             *SALE_KEY, "sale_id", "order_id", "product_id", "region", "quantity", "total_amount",
             F.to_date("order_timestamp").alias("sale_date"), F.col("order_timestamp").alias("sale_timestamp"),
             "loaded_at")
         self.fact.write(facts, batch, sort_by=("sale_date", "region"))
+        self.fact_keys.add(numbered, batch)
+        self.id_ranges.write(numbered.agg(F.min("sale_id").alias("first_id"), F.max("sale_id").alias("last_id")),
+                             batch)
 
     # --- readers --------------------------------------------------------------------
 

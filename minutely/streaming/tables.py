@@ -8,7 +8,7 @@ visible once its row is in the table's commit log; readers skip the rest.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -60,3 +60,31 @@ class BatchTable:
 
     def next_batch(self) -> int:
         return self.committed().select(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+
+
+class KeyRegistry:
+    """Sale keys (file_name, file_pos) already counted, by batch.
+
+    Keys are stored partitioned by a hash bucket of the file name.  A lookup
+    for a batch reads only the buckets of the files present in that batch
+    (partition pruning), then semi-joins on the file names, so it does not
+    scan every key ever stored.  Raise `buckets` as the history grows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.buckets = buckets
+        self.table = BatchTable(spark, path, "file_name string, file_pos int, bucket int", partition_by=("bucket",))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("file_name"), F.lit(self.buckets)).cast("int")
+
+    def add(self, keys: DataFrame, batch: int) -> None:
+        self.table.write(keys.select("file_name", "file_pos", self._bucket().alias("bucket")), batch)
+
+    def seen(self, keys: DataFrame, before: int) -> DataFrame:
+        """Keys stored by batches below `before` whose file also occurs in `keys`."""
+        files = keys.select("file_name").distinct()
+        # At most `buckets` small integers: the partitions this batch can touch.
+        touched = [r[0] for r in files.select(self._bucket()).distinct().collect()]
+        stored = self.table.read(before=before).where(F.col("bucket").isin(touched))
+        return stored.join(files, "file_name", "left_semi").select("file_name", "file_pos")
