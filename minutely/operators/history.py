@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.operators.facts import SALE_KEY, STAGING_COLUMNS, to_fact
+from minutely.sources.tables import write_partitioned
 
 
 def commit_cut(cut: str | Column) -> Column:
@@ -31,12 +32,13 @@ def latest_minus(df: DataFrame, column: str, seconds: int) -> Column:
     return df.select(F.max(column) - F.make_dt_interval(secs=F.lit(seconds))).scalar()
 
 
-def write_copy(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_copy(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+               sort_by: tuple[str, ...] = ()) -> None:
     """Write an independent copy (a new table; later changes to the source do not reach it)."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by, sort_by=sort_by, spread_by=tuple(df.columns))
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 class LoggedTable:

@@ -74,7 +74,7 @@ def table_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent, writable copy of the sales fact, granted to the receiving team's role."""
     area = job_area(spark, "table_snapshot")
     history.write_copy(fact_sales(read_table(spark, data_dir, "sale_feed")).select(*FACT_OUTPUT),
-                       f"{area}/fact_sales_clone", partition_by=("sale_date",))
+                       f"{area}/fact_sales_clone", partition_by=("sale_date",), sort_by=("region",))
     (spark.createDataFrame([("ROLE", "marketing_team", "ALL PRIVILEGES", "OBJECT", "TABLE",
                              "fact_sales_clone")],
                            "grantee_type string, grantee string, privilege string, scope string, "

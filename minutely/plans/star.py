@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from minutely.functions.columns import printed_price
 from minutely.operators.facts import fact_sales, sales
 from minutely.plans.dashboard import PRODUCT_DIMENSION_SQL, SALE_FACTS_SQL, product_dimension
-from minutely.sources.tables import read_table
+from minutely.sources.tables import read_table, write_partitioned
 from minutely.sources.workspace import job_area
 
 LOOKUP_ORDER_ID = "ORD-100000"
@@ -98,10 +98,8 @@ def write_clustered(facts: DataFrame, path: str, num_partitions: int | None = No
     on a contiguous slice, so a hot date or region is split across tasks
     instead of landing in one.
     """
-    n = num_partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (facts.repartitionByRange(n, "sale_date", "region", "file_name", "file_pos")
-     .sortWithinPartitions("sale_date", "region")
-     .write.mode("overwrite").partitionBy("sale_date").parquet(path))
+    write_partitioned(facts, path, ("sale_date",), sort_by=("region",), spread_by=("file_name", "file_pos"),
+                      num_partitions=num_partitions)
 
 
 # --- jobs of (spark, data_dir) -------------------------------------------------------

@@ -31,3 +31,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = (),
+                      spread_by: tuple[str, ...] = (), num_partitions: int | None = None,
+                      mode: str = "overwrite") -> None:
+    """Write `df` in folders per `partition_by` value, rows sorted by `sort_by` within them.
+
+    Rows are range-partitioned on the folder columns first, so each task
+    writes a contiguous run of folders instead of a file into every folder;
+    `spread_by` (e.g. a row key) lets one large folder span several tasks.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = (*partition_by, *sort_by)
+    (df.repartitionByRange(n, *order, *spread_by).sortWithinPartitions(*order)
+     .write.mode(mode).partitionBy(*partition_by).parquet(path))
