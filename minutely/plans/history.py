@@ -63,6 +63,26 @@ PRODUCT_SNAPSHOT_YESTERDAY_SQL = _PRODUCT_DIMENSION_AS_OF_SQL.format(
     op="<=", cut="(SELECT max(committed_at) FROM product_changes) - INTERVAL 86400 SECOND")
 CHANGE_FEED_BEFORE = "2025-09-15 00:00:00"
 
+# Net changes between the dimension before CHANGE_FEED_BEFORE and after all batches.
+CHANGE_FEED_SQL = f"""WITH before AS ({_PRODUCT_DIMENSION_AS_OF_SQL.format(op="<", cut=f"TIMESTAMP '{CHANGE_FEED_BEFORE}'")}),
+after AS ({PRODUCT_DIMENSION_MERGE_SQL}),
+j AS (
+    SELECT coalesce(b.product_id, a.product_id) AS product_id,
+           b.product_id IS NOT NULL AS in_before, a.product_id IS NOT NULL AS in_after,
+           b.product_name AS b_name, b.category AS b_category, b.unit_price AS b_price,
+           a.product_name AS a_name, a.category AS a_category, a.unit_price AS a_price
+    FROM before b FULL OUTER JOIN after a ON b.product_id = a.product_id),
+c AS (
+    SELECT *, in_before AND in_after AND (b_name IS DISTINCT FROM a_name OR b_category IS DISTINCT FROM a_category
+              OR b_price IS DISTINCT FROM a_price) AS changed
+    FROM j)
+SELECT product_id, 'DELETE' AS action, changed AS is_update, b_name AS product_name, b_category AS category,
+       b_price AS unit_price
+FROM c WHERE in_before AND (changed OR NOT in_after)
+UNION ALL
+SELECT product_id, 'INSERT' AS action, changed AS is_update, a_name, a_category, a_price
+FROM c WHERE in_after AND (changed OR NOT in_before)"""
+
 
 def _facts_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = job_area(spark, job) + "/table"

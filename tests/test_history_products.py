@@ -21,6 +21,7 @@ CASES = [
     (h.product_dimension_merge_job, h.PRODUCT_DIMENSION_MERGE_SQL),
     (h.product_as_of_job, h.PRODUCT_AS_OF_SQL),
     (h.product_snapshot_yesterday_job, h.PRODUCT_SNAPSHOT_YESTERDAY_SQL),
+    (h.change_feed_job, h.CHANGE_FEED_SQL),
 ]
 
 
