@@ -65,24 +65,24 @@ def json_array_explode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_bulk_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One batch copy of all counted stage files into landing; a rerun would add nothing."""
     pipe = SalesPipeline(spark, job_area(spark, "landing_bulk_load"))
-    pipe.land_batch(read_table(spark, data_dir, "sale_files"), pipe.landed_paths.next_batch(),
-                    _feed_paths(spark, data_dir))
+    pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
+    pipe.land_batch(read_table(spark, data_dir, "sale_files"), pipe.landed_paths.table.next_batch())
     return pipe.landing.read().select(*ld.LANDING_COLUMNS)
 
 
 def stage_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stage into landing, each counted file once, resumable from its checkpoint."""
     pipe = SalesPipeline(spark, job_area(spark, "stage_file_ingest"))
-    loaded = _feed_paths(spark, data_dir)
-    run_available(start(stream_table(spark, data_dir, "sale_files"),
-                        lambda df, epoch: pipe.land_batch(df, epoch, loaded), pipe.checkpoint("ingest")))
+    pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
+    run_available(start(stream_table(spark, data_dir, "sale_files"), pipe.land_batch, pipe.checkpoint("ingest")))
     return pipe.landing.read().select(*ld.LANDING_COLUMNS)
 
 
 def _land_and_type(spark: SparkSession, data_dir: str, job: str) -> SalesPipeline:
     pipe = SalesPipeline(spark, job_area(spark, job))
-    batch = pipe.landed_paths.next_batch()
-    landed = pipe.land_batch(read_table(spark, data_dir, "sale_files"), batch, _feed_paths(spark, data_dir))
+    pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
+    batch = pipe.landed_paths.table.next_batch()
+    landed = pipe.land_batch(read_table(spark, data_dir, "sale_files"), batch)
     pipe.type_batch(landed, batch, _next_feed_batch(spark, data_dir) + batch)
     return pipe
 
@@ -100,8 +100,10 @@ def staging_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_cycle(pipe: SalesPipeline, loaded: DataFrame, first_batch_id: int):
+    pipe.seed_loaded_paths(loaded)
+
     def handle(files: DataFrame, epoch: int) -> None:
-        landed = pipe.land_batch(files, epoch, loaded)
+        landed = pipe.land_batch(files, epoch)
         pipe.type_batch(landed, epoch, first_batch_id + epoch)
     return handle
 

@@ -43,7 +43,7 @@ class SalesPipeline:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.landing = BatchTable(spark, f"{self.root}/landing", LANDING_DDL)
-        self.landed_paths = BatchTable(spark, f"{self.root}/landed_paths", "file_name string")
+        self.landed_paths = KeyRegistry(spark, f"{self.root}/landed_paths", key=("file_name",))
         self.file_rejects = BatchTable(spark, f"{self.root}/quarantine_files", FILE_REJECT_DDL)
         self.element_rejects = BatchTable(spark, f"{self.root}/quarantine_elements", FILE_REJECT_DDL)
         self.staging = BatchTable(spark, f"{self.root}/staging", FEED_DDL)
@@ -57,19 +57,25 @@ class SalesPipeline:
 
     # --- step 1: land ---------------------------------------------------------------
 
-    def land_batch(self, files: DataFrame, batch: int, loaded_before: DataFrame) -> DataFrame:
+    SEED_BATCH = -1
+
+    def seed_loaded_paths(self, paths: DataFrame) -> None:
+        """Register paths loaded by other means (e.g. the staging feed's file names), once."""
+        if not self.landed_paths.has_batch(self.SEED_BATCH):
+            self.landed_paths.add(paths.select("file_name").distinct(), self.SEED_BATCH)
+
+    def land_batch(self, files: DataFrame, batch: int) -> DataFrame:
         """Land the counted uploads among `files`; returns this batch's landing rows.
 
-        `loaded_before` lists paths loaded by other means (e.g. the staging
-        feed's file names); paths landed by earlier batches are skipped too.
+        Paths seeded as loaded, or landed by earlier batches, are skipped.
         """
-        seen = loaded_before.select("file_name").unionByName(self.landed_paths.read(before=batch)).distinct()
+        seen = self.landed_paths.seen(files, before=batch)
         counted = ld.counted_uploads(files, seen).persist()
         try:
             landed = ld.land(counted).withColumn("loaded_at", F.localtimestamp())
             self.landing.write(landed, batch)
             self.file_rejects.write(ld.malformed_files(counted), batch)
-            self.landed_paths.write(counted.select("file_name"), batch)
+            self.landed_paths.add(counted.select("file_name"), batch)
         finally:
             counted.unpersist()
         return self.landing.read(with_batch=True).where(F.col("batch") == batch).drop("batch")

@@ -63,7 +63,7 @@ class BatchTable:
 
 
 class KeyRegistry:
-    """Sale keys (file_name, file_pos) already counted, by batch.
+    """Keys already counted (sale keys, or file paths), by batch.
 
     Keys are stored partitioned by a hash bucket of the file name.  A lookup
     for a batch reads only the buckets of the files present in that batch
@@ -71,15 +71,21 @@ class KeyRegistry:
     scan every key ever stored.  Raise `buckets` as the history grows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.buckets = buckets
-        self.table = BatchTable(spark, path, "file_name string, file_pos int, bucket int", partition_by=("bucket",))
+    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = ("file_name", "file_pos"),
+                 buckets: int = 64):
+        self.key, self.buckets = key, buckets
+        types = {"file_name": "string", "file_pos": "int"}
+        ddl = ", ".join(f"{k} {types.get(k, 'string')}" for k in key)
+        self.table = BatchTable(spark, path, f"{ddl}, bucket int", partition_by=("bucket",))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("file_name"), F.lit(self.buckets)).cast("int")
 
     def add(self, keys: DataFrame, batch: int) -> None:
-        self.table.write(keys.select("file_name", "file_pos", self._bucket().alias("bucket")), batch)
+        self.table.write(keys.select(*self.key, self._bucket().alias("bucket")), batch)
+
+    def has_batch(self, batch: int) -> bool:
+        return self.table.committed().where(F.col("batch") == batch).limit(1).count() > 0
 
     def seen(self, keys: DataFrame, before: int) -> DataFrame:
         """Keys stored by batches below `before` whose file also occurs in `keys`."""
@@ -87,4 +93,4 @@ class KeyRegistry:
         # At most `buckets` small integers: the partitions this batch can touch.
         touched = [r[0] for r in files.select(self._bucket()).distinct().collect()]
         stored = self.table.read(before=before).where(F.col("bucket").isin(touched))
-        return stored.join(files, "file_name", "left_semi").select("file_name", "file_pos")
+        return stored.join(files, "file_name", "left_semi").select(*self.key)

@@ -161,9 +161,10 @@ def test_landing_rerun_adds_nothing_and_stream_equals_batch(spark, tmp_path):
     files = read_table(spark, data_dir("odd"), "sale_files")
     loaded = read_table(spark, data_dir("odd"), "sale_feed").select("file_name").distinct()
     pipe = SalesPipeline(spark, str(tmp_path / "bulk"))
-    pipe.land_batch(files, 0, loaded)
+    pipe.seed_loaded_paths(loaded)
+    pipe.land_batch(files, 0)
     first = pipe.landing.read().count()
-    pipe.land_batch(files, 1, loaded)
+    pipe.land_batch(files, 1)
     assert pipe.landing.read().count() == first
     streamed = L.stage_file_ingest_job(spark, data_dir("odd"))
     assert_same_rows(streamed.drop("element").collect(), pipe.landing.read().select(*streamed.columns).drop("element").collect())
