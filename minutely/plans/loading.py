@@ -140,7 +140,11 @@ def sales_refresh_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def independent_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two consumers of the staging feed, facts and products, each with its own position."""
+    """Two consumers of the staging feed, facts and products, each with its own position.
+
+    Returns one row per consumer and committed batch, with the rows the
+    consumer's table holds.
+    """
     area = job_area(spark, "independent_consumers")
     facts = SalesPipeline(spark, f"{area}/facts")
     product_side = SalesPipeline(spark, f"{area}/products")
@@ -154,11 +158,12 @@ def independent_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         facts.checkpoint("fact_consumer")))
     run_available(start(stream_table(spark, data_dir, "sale_feed"), products_only,
                         product_side.checkpoint("product_consumer")))
-    return (facts.fact.committed().select(F.lit("facts").alias("consumer"), "batch", "committed_at")
+    fact_rows = facts.facts().select(F.count(F.lit(1))).scalar()
+    product_rows = product_side.products().select(F.count(F.lit(1))).scalar()
+    return (facts.fact.committed().select(F.lit("facts").alias("consumer"), "batch", "committed_at",
+                                          fact_rows.alias("rows"))
             .unionByName(product_side.dim.committed().select(F.lit("products").alias("consumer"), "batch",
-                                                             "committed_at"))
-            .join(facts.facts().groupBy().agg(F.count(F.lit(1)).alias("fact_rows")), how="left")
-            .join(product_side.products().groupBy().agg(F.count(F.lit(1)).alias("product_rows")), how="left"))
+                                                             "committed_at", product_rows.alias("rows"))))
 
 
 def staging_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
