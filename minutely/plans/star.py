@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from minutely.functions.columns import printed_price
 from minutely.operators.facts import fact_sales, sales
-from minutely.plans.dashboard import PRODUCT_DIMENSION_SQL, SALE_FACTS_SQL, product_dimension
+from minutely.plans.dashboard import PRODUCT_DIMENSION_SQL, SALE_FACTS_SQL, calendar, product_dimension
 from minutely.sources.tables import read_table, write_partitioned
 from minutely.sources.workspace import job_area
 
@@ -42,6 +42,24 @@ FACT_CLUSTERED_WRITE_SQL = f"""WITH {SALE_FACTS_SQL}
 SELECT CAST(order_timestamp AS DATE) AS sale_date, region, CAST(count(*) AS BIGINT) AS rows
 FROM sale_facts GROUP BY 1, 2"""
 
+# Sale dates the calendar dimension (2025-01-01 .. 2027-12-31) does not hold, a null date included.
+CALENDAR_COVERAGE_SQL = f"""WITH {SALE_FACTS_SQL}
+SELECT CAST(order_timestamp AS DATE) AS sale_date, CAST(count(*) AS BIGINT) AS sales,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM sale_facts
+WHERE order_timestamp IS NULL
+   OR CAST(order_timestamp AS DATE) NOT BETWEEN DATE '2025-01-01' AND DATE '2027-12-31'
+GROUP BY 1"""
+
+# Products whose sales carry a unit price other than the dimension's (null counts as a value).
+PRODUCT_PRICE_DRIFT_SQL = f"""WITH {SALE_FACTS_SQL}, {PRODUCT_DIMENSION_SQL}
+SELECT d.product_id, d.product_name, d.unit_price AS dim_unit_price, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE f.unit_price IS DISTINCT FROM d.unit_price) AS BIGINT) AS drifted_sales,
+       min(f.unit_price) AS min_staged_price, max(f.unit_price) AS max_staged_price
+FROM sale_facts f JOIN dim_product d ON d.product_id = f.product_id
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE f.unit_price IS DISTINCT FROM d.unit_price) > 0"""
+
 # --- DataFrame plans -----------------------------------------------------------------
 
 
@@ -102,6 +120,41 @@ def write_clustered(facts: DataFrame, path: str, num_partitions: int | None = No
                       num_partitions=num_partitions)
 
 
+def calendar_coverage(feed: DataFrame, cal: DataFrame) -> DataFrame:
+    """Sales per sale date for dates the calendar lacks (a null date included).
+
+    Daily views join the calendar and silently drop these sales; the report
+    says which dates to add.  Sales are reduced to one row per date before
+    the anti-join, and the calendar has a fixed size, so it is broadcast.
+    """
+    daily = (sales(feed, "order_timestamp", "total_amount")
+             .groupBy(F.to_date("order_timestamp").alias("sale_date"))
+             .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("revenue")))
+    known = F.broadcast(cal.select(F.col("date_key").alias("sale_date")))
+    return daily.join(known, "sale_date", "left_anti")
+
+
+def product_price_drift(feed: DataFrame) -> DataFrame:
+    """Products whose staged sales carry a unit price other than the dimension's.
+
+    The dimension keeps each product's first staged attributes and staged
+    sales never update it, so a price change shows up only here.  Sales are
+    counted per (product, price) before joining the one-row-per-product
+    dimension: a product holding a large share of sales costs one partial
+    aggregate, and the join sees one row per distinct price.
+    """
+    per_price = (sales(feed, "product_id", "unit_price").where(F.col("product_id").isNotNull())
+                 .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n")))
+    dim = product_dimension(feed).select("product_id", "product_name", F.col("unit_price").alias("dim_unit_price"))
+    drifted = ~F.col("unit_price").eqNullSafe(F.col("dim_unit_price"))
+    return (per_price.join(dim, "product_id")
+            .groupBy("product_id", "product_name", "dim_unit_price")
+            .agg(F.sum("n").alias("sales"),
+                 F.sum(F.when(drifted, F.col("n")).otherwise(F.lit(0))).alias("drifted_sales"),
+                 F.min("unit_price").alias("min_staged_price"), F.max("unit_price").alias("max_staged_price"))
+            .where(F.col("drifted_sales") > 0))
+
+
 # --- jobs of (spark, data_dir) -------------------------------------------------------
 
 def _feed(spark, data_dir):
@@ -134,3 +187,11 @@ def fact_clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_area(spark, "fact_clustered_write") + "/fact_sales"
     write_clustered(fact_sales(_feed(spark, data_dir)), path)
     return spark.read.parquet(path).groupBy("sale_date", "region").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def calendar_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_coverage(_feed(spark, data_dir), calendar(spark))
+
+
+def product_price_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_price_drift(_feed(spark, data_dir))

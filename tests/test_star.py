@@ -17,6 +17,8 @@ CASES = [
     (s.order_lookup_job, s.ORDER_LOOKUP_SQL),
     (s.reload_audit_job, s.RELOAD_AUDIT_SQL),
     (s.fact_clustered_write_job, s.FACT_CLUSTERED_WRITE_SQL),
+    (s.calendar_coverage_job, s.CALENDAR_COVERAGE_SQL),
+    (s.product_price_drift_job, s.PRODUCT_PRICE_DRIFT_SQL),
 ]
 
 
@@ -66,3 +68,43 @@ def test_heavy_hitters_guarantees(spark, duck, scale):
 def test_order_lookup_is_exact(spark):
     rows = s.order_lookup_job(spark, data_dir("odd")).collect()
     assert all(r.order_id == s.LOOKUP_ORDER_ID for r in rows)
+
+
+def _feed(spark, rows):
+    """Staging rows made up for the test: (file, pos, loaded minute, product, price, quantity, sale time)."""
+    import datetime as dt
+    import decimal
+
+    from minutely.streaming.pipeline import FEED_DDL
+    out = []
+    for file, pos, minute, product, price, qty, ts in rows:
+        price = None if price is None else decimal.Decimal(price)
+        total = None if price is None else price * qty
+        out.append((f"ORD-{pos}", product, f"name {product}", "cat", qty, price, total, "North", ts,
+                    file, pos, dt.datetime(2025, 9, 1, 0, minute), 1))
+    return spark.createDataFrame(out, FEED_DDL)
+
+
+def test_price_drift_and_calendar_coverage_brute_force(spark):
+    import datetime as dt
+    in_range, early, late = dt.datetime(2025, 3, 1, 9), dt.datetime(2024, 12, 31, 23), dt.datetime(2028, 1, 1)
+    rows = [
+        ("f1", 0, 1, "p1", "2.50", 1, in_range),   # first copy fixes p1's dimension price
+        ("f1", 1, 1, "p1", "2.75", 2, early),      # drift
+        ("f1", 1, 1, "p1", "2.75", 2, early),      # exact repeat of a row: one sale
+        ("f1", 1, 9, "p1", "9.99", 2, early),      # reload of the same sale, later: ignored
+        ("f2", 0, 2, "p1", None, 1, None),         # null price differs from 2.50; null date
+        ("f2", 1, 2, "p2", None, 3, late),         # p2's dimension price is null
+        ("f2", 2, 3, "p2", None, 1, in_range),     # same (null) price: no drift
+        ("f2", 3, 3, None, "1.00", 1, in_range),   # no product: in no product row
+    ]
+    feed = _feed(spark, rows)
+    drift = {r.product_id: r for r in s.product_price_drift(feed).collect()}
+    assert set(drift) == {"p1"}
+    p1 = drift["p1"]
+    assert (p1.sales, p1.drifted_sales, str(p1.dim_unit_price)) == (3, 2, "2.50")
+    assert (str(p1.min_staged_price), str(p1.max_staged_price)) == ("2.50", "2.75")
+
+    cov = {r.sale_date: (r.sales, None if r.revenue is None else str(r.revenue))
+           for r in s.calendar_coverage(feed, d.calendar(spark)).collect()}
+    assert cov == {dt.date(2024, 12, 31): (1, "5.50"), None: (1, None), dt.date(2028, 1, 1): (1, None)}
