@@ -70,14 +70,15 @@ class SalesPipeline:
         Paths seeded as loaded, or landed by earlier batches, are skipped.
         """
         seen = self.landed_paths.seen(files, before=batch)
-        counted = ld.counted_uploads(files, seen).persist()
+        # Each counted body is parsed once; landing rows and file rejects both read the parse.
+        parsed = ld.parse_bodies(ld.counted_uploads(files, seen)).persist()
         try:
-            landed = ld.land(counted).withColumn("loaded_at", F.localtimestamp())
+            landed = ld.land(parsed).withColumn("loaded_at", F.localtimestamp())
             self.landing.write(landed, batch)
-            self.file_rejects.write(ld.malformed_files(counted), batch)
-            self.landed_paths.add(counted.select("file_name"), batch)
+            self.file_rejects.write(ld.malformed_files(parsed), batch)
+            self.landed_paths.add(parsed.select("file_name"), batch)
         finally:
-            counted.unpersist()
+            parsed.unpersist()
         return self.landing.read(with_batch=True).where(F.col("batch") == batch).drop("batch")
 
     # --- step 2: type ---------------------------------------------------------------

@@ -34,12 +34,14 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int, sort_by: tuple[str, ...] = ()) -> None:
         """Replace batch `batch` with `df`, then record it in the commit log."""
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                        F.lit(batch).cast("bigint").alias("batch"))
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", *self.partition_by).parquet(self.path))
+        # The batch's own folder is replaced as a whole (static overwrite, whatever the session's
+        # default), so a retry leaves none of an earlier attempt's folders; readers discover
+        # `batch` from the folder name.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_by).parquet(f"{self.path}/batch={batch}"))
         (self.spark.range(1).select(F.localtimestamp().alias("committed_at"))
          .write.mode("overwrite").parquet(f"{self.commits}/batch={batch}"))
 
@@ -82,7 +84,16 @@ class KeyRegistry:
         return F.pmod(F.xxhash64("file_name"), F.lit(self.buckets)).cast("int")
 
     def add(self, keys: DataFrame, batch: int) -> None:
-        self.table.write(keys.select(*self.key, self._bucket().alias("bucket")), batch)
+        """Store `keys` as batch `batch`: one file per bucket, written by the task that holds the bucket.
+
+        Without the shuffle on the bucket, every task would write a file into
+        every bucket it meets, up to tasks x buckets small files per batch.
+        The explicit partition count keeps the buckets' writes in parallel
+        (adaptive execution would merge a small batch into one task).
+        """
+        bucketed = (keys.select(*self.key, self._bucket().alias("bucket"))
+                    .repartition(self.buckets, "bucket"))
+        self.table.write(bucketed, batch)
 
     def has_batch(self, batch: int) -> bool:
         return self.table.committed().where(F.col("batch") == batch).limit(1).count() > 0

@@ -301,3 +301,22 @@ def test_product_merge_stream_over_batches(spark, duck, tmp_path):
                          products.catalog_dimension(read_table(spark, data_dir("odd"), "catalog_rows")))
     run_available(start(_stream_parts(spark, folder, changes.schema), merge.apply, str(tmp_path / "chk")))
     assert_same_rows(merge.dimension().collect(), duck("odd", h.PRODUCT_DIMENSION_MERGE_SQL))
+
+
+def test_rewritten_batch_replaces_its_whole_output(spark, tmp_path):
+    from minutely.streaming.tables import BatchTable, KeyRegistry
+    table = BatchTable(spark, str(tmp_path / "t"), "k string, d date", partition_by=("d",))
+    first = spark.sql("SELECT * FROM VALUES ('a', DATE'2025-01-01'), ('b', DATE'2025-01-02') AS t(k, d)")
+    table.write(first, 0)
+    table.write(spark.sql("SELECT 'c' AS k, DATE'2025-01-03' AS d"), 1)
+    # A retry of batch 0 that produces fewer dates leaves none of the first attempt's folders.
+    table.write(spark.sql("SELECT 'a2' AS k, DATE'2025-01-01' AS d"), 0)
+    assert sorted(r.k for r in table.read().collect()) == ["a2", "c"]
+    assert table.next_batch() == 2
+
+    registry = KeyRegistry(spark, str(tmp_path / "keys"), buckets=4)
+    keys = spark.range(200).selectExpr("concat('f', id % 50) AS file_name", "CAST(id AS INT) AS file_pos")
+    registry.add(keys.repartition(8), 0)
+    files = [p for p in (tmp_path / "keys" / "batch=0").rglob("*.parquet")]
+    assert len(files) == len({p.parent for p in files}) <= 4
+    assert registry.seen(keys, before=1).count() == 200
