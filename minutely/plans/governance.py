@@ -189,14 +189,18 @@ def publish_shares(spark: SparkSession, shared: DataFrame, tables: dict[str, Dat
     """Write one refreshed copy of each shared table per share; returns rows exported per copy.
 
     Only (share, object) pairs granted to a share are written; the list of
-    pairs is grant metadata, a few rows per share.
+    pairs is grant metadata, a few rows per share.  Each table is computed
+    once: the first share's copy is written from the table's plan, every
+    further share copies that stored copy (a scan and a write, no shuffle).
     """
-    counts = []
+    counts, written = [], {}
     for share_name, object_name in shared.select("share_name", "object_name").collect():
         if object_name not in tables:
             continue
         target = f"{root}/{share_name}/{object_name}"
-        tables[object_name].write.mode("overwrite").parquet(target)
+        source = tables[object_name] if object_name not in written else spark.read.parquet(written[object_name])
+        source.write.mode("overwrite").parquet(target)
+        written.setdefault(object_name, target)
         counts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(share_name).alias("share_name"), F.lit(object_name).alias("object_name"),
                               "rows"))
