@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The configured spark.checkpoint.dir, else the folder set by SparkContext.setCheckpointDir."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job tables")
     return root.rstrip("/")
