@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from minutely.sources.tables import read_table
 RARE = 20
 # Frequent shingles are combined within groups of about so many per prefix.
 GROUP_SHINGLES = 32
+# Step 2 looks at this part of the possibly missing shingles beyond them, and asks for as many shared ones.
+EXTRA_SHARE = 4
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -35,9 +38,18 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
+def _packed(texts: DataFrame) -> DataFrame:
+    """(doc_id, text) with compressed texts, which take half the space in a shuffle."""
+    @F.pandas_udf("binary")
+    def pack(batch: pd.Series) -> pd.Series:
+        compressor = zstandard.ZstdCompressor()
+        return batch.map(lambda t: compressor.compress((t or "").encode("utf-8", "surrogatepass")))
+    return texts.select("doc_id", pack("text").alias("text"))
+
+
+def shingle_set(text: bytes, width: int) -> np.ndarray:
     """Ascending distinct hashes of the runs of `width` words, A-Z lower-cased; fewer words are one shingle."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # bytes: only ASCII letters and spaces count
+    words = text.lower().split()  # of bytes, this concerns ASCII letters and spaces only
     if not words:
         return np.zeros(0, dtype=np.uint64)
     hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
@@ -51,23 +63,27 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 def _sets(docs: DataFrame, width: int, missing_percent: int | None) -> DataFrame:
     """(doc_id, n, node, shingles): all shingles, or only the first ones by hash that step 2 needs.
 
-    `node` is a hash of the whole set, null for documents without words.
+    `node` is a hash of the whole set, null for documents without words.  Texts may be compressed.
     """
+    unpack = docs.schema["text"].dataType.typeName() == "binary"
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
                         ("shingles", pa.list_(pa.int64()))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = zstandard.ZstdDecompressor()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 sizes, nodes, firsts = [], [], []
                 for text in part["text"]:
-                    found = shingle_set(text.as_py(), width)
+                    text = text.as_py() or ""
+                    found = shingle_set(reader.decompress(text) if unpack else text.encode("utf-8", "surrogatepass"), width)
                     n = len(found)
                     place = np.arange(1, n + 1, dtype=np.uint64)
                     nodes.append(int(_mixed(found, place).sum(dtype=np.uint64).view(np.int64)) if n else None)
                     sizes.append(n)
-                    kept = n if missing_percent is None else 2 * (n * missing_percent // 100) + 2
+                    missing = n * (missing_percent or 0) // 100
+                    kept = n if missing_percent is None else missing + missing // EXTRA_SHARE + 2
                     firsts.append(found[:kept].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -138,18 +154,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     firsts = _sets(docs, width, 100 - percent).checkpoint()
     nodes = firsts.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    missing = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)
-    first = nodes.select("node", "doc_id", (missing + 2).alias("needed"), F.explode("shingles").alias("h"))
+    first = nodes.select("node", F.explode("shingles").alias("h"))
     repeated = first.groupBy("h").agg(F.count("*").alias("df")).where("df > 1").select("h")
-    likely = (first.join(repeated, "h").groupBy("node", "doc_id", "needed").agg(F.count("*").alias("hits"))
-              .where("hits >= needed").select("node", "doc_id"))
-
-    texts = docs.select("doc_id", "text").join(likely.select("doc_id").distinct(), "doc_id")
-    sets = _sets(texts, width, None).dropDuplicates(["node"]).select("node", "n", "shingles").checkpoint()
-    each = sets.select("node", "n", F.explode("shingles").alias("h"))
+    hits = first.join(repeated, "h").groupBy("node").agg(F.count("*").alias("hits"))
+    missing = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)  # of the smallest similar node
+    likely = (nodes.select("node", "n", "doc_id").join(hits, "node")
+              .where(F.col("hits") >= F.floor(missing / EXTRA_SHARE) + 2).select("doc_id").distinct())
+
+    texts = _packed(docs).join(likely, "doc_id").distinct()
+    sets = _sets(texts, width, None).select("node", "n", "shingles").checkpoint()
+    each = sets.select("node", F.explode("shingles").alias("h"))
     shared = each.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = each.join(shared, "h").groupBy("node", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared"))
+    ranked = each.join(shared, "h").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared")).join(sets.select("node", "n"), "node")
     ranked = ranked.withColumn("own", F.col("n") - F.size("shared")).where(
         F.col("own") <= F.floor(F.col("n") * (100 - percent) / 100))
     index = ranked.select("node", "n", "own", F.explode(_index_entries(percent)).alias("entry")).checkpoint()
