@@ -29,8 +29,8 @@ from minutely.sources.tables import read_table
 RARE = 20
 # Frequent shingles are combined within groups of about so many per prefix.
 GROUP_SHINGLES = 32
-# Step 2 looks at this part of the possibly missing shingles beyond them, and asks for as many shared ones.
-EXTRA_SHARE = 4
+# Step 3 packs a shingle's number of nodes above this many bits of its hash, so that rare ones sort first.
+HASH_BITS = 48
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -83,7 +83,7 @@ def _sets(docs: DataFrame, width: int, missing_percent: int | None) -> DataFrame
                     nodes.append(int(_mixed(found, place).sum(dtype=np.uint64).view(np.int64)) if n else None)
                     sizes.append(n)
                     missing = n * (missing_percent or 0) // 100
-                    kept = n if missing_percent is None else missing + missing // EXTRA_SHARE + 2
+                    kept = n if missing_percent is None else 2 * missing + 2
                     firsts.append(found[:kept].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -101,7 +101,7 @@ def _index_entries(percent: int) -> Column:
     return entries("n", "shared")
 
 
-def _entries_of(n: int, shared: list[dict], percent: int) -> list[int]:
+def _entries_of(n: int, shared: np.ndarray, percent: int) -> list[int]:
     """Combinations lie in groups; a group of m shingles is lost once m - 1 of them are missing.
 
     The number of groups follows the size, by powers of two.  Similar nodes may lie
@@ -113,11 +113,11 @@ def _entries_of(n: int, shared: list[dict], percent: int) -> list[int]:
         groups = max(1, (1 << power) // (2 * GROUP_SHINGLES))
         members: dict[int, list[int]] = {}
         safe = n - len(shared)  # shingles that no other node has come first and cannot match
-        for shingle in shared:
+        for shingle in map(int, shared):
             if safe > allowed:
                 break
-            h = shingle["h"]
-            if shingle["df"] <= RARE:
+            h = shingle & ((1 << HASH_BITS) - 1)
+            if shingle >> HASH_BITS <= RARE:
                 found.add(h)
                 safe += 1
                 continue
@@ -136,9 +136,10 @@ def _possible(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+    whole = sets.select("node", "shingles")  # the same on both sides, so that it is shuffled once
+    first = pairs.select(F.col("a").alias("node"), "b").distinct().join(whole, "node")
+    both = (first.select(F.col("node").alias("a"), F.col("shingles").alias("sa"), F.col("b").alias("node"))
+            .join(whole, "node").select("a", "sa", F.col("node").alias("b"), F.col("shingles").alias("sb")))
     common = both.select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"),
                          F.size(F.array_intersect("sa", "sb")).alias("common"))
     return common.where(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
@@ -151,7 +152,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     that at least `percent` (above 50) of two documents' shingles are common.  Documents
     without words link with nothing.  Repeated rows are returned as often as they come.
     """
-    firsts = _sets(docs, width, 100 - percent).checkpoint()
+    firsts = _sets(docs, width, 100 - percent).persist()
+    sizes = firsts.select("doc_id", "n", "node").checkpoint()
     nodes = firsts.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     first = nodes.select("node", F.explode("shingles").alias("h"))
@@ -159,14 +161,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     hits = first.join(repeated, "h").groupBy("node").agg(F.count("*").alias("hits"))
     missing = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)  # of the smallest similar node
     likely = (nodes.select("node", "n", "doc_id").join(hits, "node")
-              .where(F.col("hits") >= F.floor(missing / EXTRA_SHARE) + 2).select("doc_id").distinct())
+              .where(F.col("hits") >= missing + 2).select("doc_id").distinct().checkpoint())
+    firsts.unpersist()
 
     texts = _packed(docs).join(likely, "doc_id").distinct()
-    sets = _sets(texts, width, None).select("node", "n", "shingles").checkpoint()
+    sets = _sets(texts, width, None).select("node", "n", "shingles").persist()
     each = sets.select("node", F.explode("shingles").alias("h"))
     shared = each.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
+    packed = F.shiftleft(F.least("df", F.lit(1 << 14)), HASH_BITS) + F.shiftrightunsigned("h", 64 - HASH_BITS)
     ranked = each.join(shared, "h").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared")).join(sets.select("node", "n"), "node")
+        F.sort_array(F.collect_list(packed)).alias("shared")).join(sets.select("node", "n"), "node")
     ranked = ranked.withColumn("own", F.col("n") - F.size("shared")).where(
         F.col("own") <= F.floor(F.col("n") * (100 - percent) / 100))
     index = ranked.select("node", "n", "own", F.explode(_index_entries(percent)).alias("entry")).checkpoint()
@@ -184,10 +188,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     a = rest.select("entry", *[F.col(c).alias(f"a{k}") for k, c in (("", "node"), ("n", "n"), ("u", "own"), ("r", "root"))])
     b = rest.select("entry", *[F.col(c).alias(f"b{k}") for k, c in (("", "node"), ("n", "n"), ("u", "own"), ("r", "root"))])
     more = _verified(a.join(b, "entry").where((F.col("ar") < F.col("br")) & _possible(percent)), sets, percent).checkpoint()
+    sets.unpersist()
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
-    members = firsts.select("doc_id", "n", "node").join(roots, "node", "left").withColumn(
+    members = sizes.join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     lowest = members.where("root IS NOT NULL").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id"))
     return members.join(lowest, F.col("root") == F.col("of"), "left").select(
