@@ -9,6 +9,8 @@ products, and every guarantee of an approximate answer holds with zero error.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,4 +26,4 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, share: float) -> DataFra
     """Keys whose summed weight is at least `share` of the total weight."""
     per_key = df.groupBy(key).agg(F.sum(weight).alias("_w"))
     total = df.select(F.sum(weight)).scalar()
-    return per_key.where(F.col("_w") >= total * F.lit(share)).select(key, F.col("_w").cast("double").alias("est"))
+    return per_key.where(F.col("_w") >= total * F.lit(Decimal(str(share)))).select(key, F.col("_w").cast("double").alias("est"))

@@ -38,6 +38,9 @@ PRODUCT_DIMENSION_SQL = """dim_product AS (
 REGION_NAME_SQL = ("array_to_string(list_transform(string_split(lower(trim(region)), ' '), "
                    "lambda w: upper(w[1]) || w[2:]), ' ')")
 
+# Summing sums would widen the type at each step.
+REVENUE_TYPE = "decimal(20,2)"
+
 
 def _half_up_average_sql(total: str, count: str) -> str:
     return (f"CASE WHEN {count} > 0 AND {total} IS NOT NULL THEN CAST("
@@ -160,7 +163,8 @@ def revenue_by(facts: DataFrame, dim: DataFrame, attribute: str, by_region: bool
                    .groupBy(*(["region"] if by_region else []), "product_id")
                    .agg(F.sum("total_amount").alias("revenue")))
     named = per_product.join(dim.select("product_id", attribute), "product_id")
-    return named.groupBy(*(["region"] if by_region else []), attribute).agg(F.sum("revenue").alias("revenue"))
+    return named.groupBy(*(["region"] if by_region else []), attribute).agg(
+        F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
 
 
 def top_products(feed: DataFrame) -> DataFrame:
@@ -219,12 +223,13 @@ def product_revenue(feed: DataFrame) -> DataFrame:
     facts = sales(feed, "product_id", "total_amount").where(F.col("product_id").isNotNull())
     per_product = facts.groupBy("product_id").agg(F.sum("total_amount").alias("revenue"))
     named = per_product.join(product_dimension(feed), "product_id")
-    return named.groupBy("product_name", "category").agg(F.sum("revenue").alias("revenue"))
+    return named.groupBy("product_name", "category").agg(F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
 
 
 def category_revenue(product_rev: DataFrame) -> DataFrame:
     """Revenue per category, rolled up from product revenue."""
-    return product_rev.groupBy("category").agg(F.sum("revenue").alias("tot_revenue_by_category"))
+    return product_rev.groupBy("category").agg(
+        F.sum("revenue").cast(REVENUE_TYPE).alias("tot_revenue_by_category"))
 
 
 def calendar(spark: SparkSession, start: str = "2025-01-01", end: str = "2027-12-31") -> DataFrame:

@@ -196,7 +196,7 @@ def publish_shares(spark: SparkSession, shared: DataFrame, tables: dict[str, Dat
     counts, written = [], {}
     for share_name, object_name in shared.select("share_name", "object_name").collect():
         if object_name not in tables:
-            continue
+            raise ValueError(f"{share_name} is granted {object_name}, which is not among the tables to share")
         target = f"{root}/{share_name}/{object_name}"
         source = tables[object_name] if object_name not in written else spark.read.parquet(written[object_name])
         source.write.mode("overwrite").parquet(target)

@@ -1,10 +1,9 @@
 """The product dimension kept current from the product change stream.
 
-Each micro-batch applies its whole change batches to the latest stored
-dimension with the upsert rules (see operators.products) and stores the
-result as the next snapshot.  The highest applied change batch is stored with
-it, so replayed change batches are ignored and a restart resumes at the next
-unapplied batch.
+Each micro-batch adds its changes to the stored change history and derives the
+next snapshot from the catalog seed and that whole history, by the upsert rules
+(see operators.products).  A change batch that arrives in parts or late
+therefore counts like any other, and a replayed one adds nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ class ProductMerge:
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
         self.spark, self.seed = spark, seed
         self.snapshots = BatchTable(spark, f"{root}/dim_product", DIM_DDL)
-        self.applied = BatchTable(spark, f"{root}/applied_change_batches", "through_batch_id bigint")
+        self.root = root
 
     def _latest(self, table: BatchTable, before: int) -> DataFrame:
         latest = table.committed(before).select(F.max("batch").alias("batch"))
@@ -35,13 +34,6 @@ class ProductMerge:
         return self._latest(self.snapshots, before if before is not None else 1 << 62)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        through = self._latest(self.applied, batch).select(F.max("through_batch_id")).first()[0]
-        fresh = changes if through is None else changes.where(F.col("batch_id") > through)
-        fresh = fresh.persist()
-        try:
-            newest = fresh.select(F.max("batch_id")).first()[0]
-            self.snapshots.write(products.apply_changes(self.dimension(before=batch), fresh), batch)
-            mark = max(x for x in (through, newest) if x is not None) if (through, newest) != (None, None) else None
-            self.applied.write(self.spark.createDataFrame([(mark,)], "through_batch_id bigint"), batch)
-        finally:
-            fresh.unpersist()
+        history = BatchTable(self.spark, f"{self.root}/product_changes", changes.schema)
+        history.write(changes, batch)
+        self.snapshots.write(products.apply_changes(self.seed, history.read(before=batch + 1)), batch)

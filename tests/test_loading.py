@@ -320,3 +320,17 @@ def test_rewritten_batch_replaces_its_whole_output(spark, tmp_path):
     files = [p for p in (tmp_path / "keys" / "batch=0").rglob("*.parquet")]
     assert len(files) == len({p.parent for p in files}) <= 4
     assert registry.seen(keys, before=1).count() == 200
+
+
+def test_product_merge_counts_split_and_late_change_batches(spark, tmp_path):
+    from minutely.streaming.products import ProductMerge
+    changes = spark.read.parquet(f"{data_dir('sf0.001')}/product_changes.parquet")
+    seed = products.catalog_dimension(spark.read.parquet(f"{data_dir('sf0.001')}/catalog_rows.parquet"))
+    middle = changes.selectExpr("percentile_approx(batch_id, 0.5)").first()[0]
+    merge = ProductMerge(spark, str(tmp_path / "m"), seed)
+    late, odd = changes.batch_id <= middle, changes.change_id % 2 == 1
+    for k, part in enumerate((changes.where(~late & odd), changes.where(~late & ~odd), changes.where(late))):
+        merge.apply(part, k)
+    expected = products.apply_changes(seed, changes).select(*products.DIM_COLUMNS)
+    assert sorted(map(str, merge.dimension().select(*products.DIM_COLUMNS).collect())) == sorted(
+        map(str, expected.collect()))
