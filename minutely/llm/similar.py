@@ -8,7 +8,8 @@ among its first shingles in any common order some must be shared:
 3. The others index their rarest shingles: rare ones alone, frequent ones in
    combinations of two, with prefixes longer by what combinations can miss.
 4. Nodes with a common index entry are verified on their whole sets: first
-   with the most typical node of each entry, then, unless already connected, with each other.
+   with the most typical node of each entry, then, unless already connected or told apart
+   by a parity sketch, with each other.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ RARE = 20
 GROUP_SHINGLES = 32
 # Step 3 packs a shingle's number of nodes above this many bits of its hash, so that rare ones sort first.
 HASH_BITS = 48
+# Words of 64 bits in a parity sketch; it tells sets of up to a few thousand shingles apart.
+SKETCH_WORDS = 16
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -128,6 +131,24 @@ def _entries_of(n: int, shared: np.ndarray, percent: int) -> list[int]:
     return list(found)
 
 
+def _parities(shingles: Column) -> Column:
+    """A parity sketch of each set: one bit per residue of the hashes, set if an odd number of hashes have it."""
+    bits = 64 * SKETCH_WORDS
+
+    @F.pandas_udf("array<long>")
+    def sketch(sets: pd.Series) -> pd.Series:
+        residues = sets.map(lambda s: np.asarray(s).view(np.uint64) % np.uint64(bits))
+        return residues.map(lambda r: np.packbits(np.bincount(r.view(np.int64), minlength=bits) % 2 == 1).view(np.int64))
+    return sketch(shingles)
+
+
+def _sketches_near(percent: int) -> Column:
+    """False only if two sets are not similar: each bit in which their sketches differ is a shingle that one set lacks."""
+    differing = sum((F.bit_count(F.get("am", F.lit(k)).bitwiseXOR(F.get("bm", F.lit(k)))) for k in range(SKETCH_WORDS)),
+                    F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("an") + F.col("bn"))
+
+
 def _possible(percent: int) -> Column:
     """Whether two nodes can be similar, given sizes and how many shingles each has for itself."""
     common = F.least(F.col("an") - F.col("au"), F.col("bn") - F.col("bu"))
@@ -184,10 +205,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     placed = index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_entries = placed.groupBy("entry").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    rest = placed.join(open_entries.select("entry"), "entry")
-    a = rest.select("entry", *[F.col(c).alias(f"a{k}") for k, c in (("", "node"), ("n", "n"), ("u", "own"), ("r", "root"))])
-    b = rest.select("entry", *[F.col(c).alias(f"b{k}") for k, c in (("", "node"), ("n", "n"), ("u", "own"), ("r", "root"))])
-    more = _verified(a.join(b, "entry").where((F.col("ar") < F.col("br")) & _possible(percent)), sets, percent).checkpoint()
+    rest = placed.join(open_entries.select("entry"), "entry").checkpoint()
+    sketches = sets.join(rest.select("node").distinct(), "node", "left_semi").select(
+        "node", _parities(F.col("shingles")).alias("marks"))
+    rest = rest.join(sketches, "node")
+
+    def side(name: str) -> DataFrame:
+        return rest.select("entry", *[F.col(c).alias(f"{name}{k}") for k, c in (
+            ("", "node"), ("n", "n"), ("u", "own"), ("r", "root"), ("m", "marks"))])
+
+    candidates = side("a").join(side("b"), "entry").where(
+        (F.col("ar") < F.col("br")) & _possible(percent) & _sketches_near(percent))
+    more = _verified(candidates, sets, percent).checkpoint()
     sets.unpersist()
     if not more.isEmpty():
         roots = connected_components(links.union(more))
