@@ -20,10 +20,17 @@ def cents_half_up(c: str | Column, precision: int = 10) -> Column:
     return F.round(col(c), 2).try_cast(f"decimal({precision},2)")
 
 
+def as_printed(c: str | Column) -> Column:
+    """A double as the decimal it prints as (2.675 stays 2.675); null from ten billion on.
+
+    Times a decimal(10,0) it still fits 38 digits, so such a product is exact.
+    """
+    return col(c).cast("string").try_cast("decimal(27,17)")
+
+
 def printed_price(c: str | Column, precision: int = 10) -> Column:
-    """A double price taken as printed (2.675 stays 2.675), rounded half-up to cents."""
-    exact = col(c).cast("string").try_cast("decimal(38,10)")
-    return cents_half_up(exact, precision)
+    """A double price taken as printed, rounded half-up to cents."""
+    return cents_half_up(as_printed(c), precision)
 
 
 def average_half_up(total: str | Column, count: str | Column) -> Column:
@@ -41,8 +48,12 @@ def average_half_up(total: str | Column, count: str | Column) -> Column:
 
 
 def minute_of(ts: str | Column) -> Column:
-    """Truncate a timestamp_ntz to its minute on the UTC wall clock, keeping the type."""
-    return F.date_trunc("minute", col(ts)).cast("timestamp_ntz")
+    """A timestamp_ntz cut to its minute.
+
+    The seconds are subtracted because date_trunc goes through the session's
+    time zone, which moves wall-clock times that a clock change skips.
+    """
+    return col(ts) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), col(ts)))
 
 
 def masked(c: str | Column, role: str, hidden_from: tuple[str, ...] = ("DEVELOPER",)) -> Column:

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutely.functions.columns import region_name
-
 SALE_KEY = ("file_name", "file_pos")
 STAGING_COLUMNS = ("order_id", "product_id", "product_name", "category", "quantity",
                    "unit_price", "total_amount", "region", "order_timestamp")
@@ -64,8 +62,3 @@ def to_fact(staged: DataFrame) -> DataFrame:
 def fact_sales(feed: DataFrame) -> DataFrame:
     """The sales fact with lineage: file_name, file_pos, then the fact columns."""
     return to_fact(sales(feed, *STAGING_COLUMNS))
-
-
-def with_region_name(df: DataFrame, c: str = "region") -> DataFrame:
-    """Replace the region by its display name (trimmed, capitalised words)."""
-    return df.withColumn(c, region_name(c))

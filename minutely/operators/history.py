@@ -46,10 +46,12 @@ class LoggedTable:
 
     Version 0 is the table as written; each `delete_where` makes the next
     version.  Rows carry their key columns, which identify them in the log.
+    With `folder_by`, rows are stored in a folder per value of that column, and
+    only folders with deleted rows are compared with the log.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...] = SALE_KEY):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...] = SALE_KEY, folder_by: str | None = None):
+        self.spark, self.root, self.key, self.folder_by = spark, root.rstrip("/"), key, folder_by
 
     @property
     def rows_path(self) -> str:
@@ -59,9 +61,10 @@ class LoggedTable:
     def log_path(self) -> str:
         return f"{self.root}/deletes"
 
-    def create(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        write_copy(df, self.rows_path, partition_by)
-        (df.select(*self.key).limit(0).withColumn("_version", F.lit(None).cast("int"))
+    def create(self, df: DataFrame) -> None:
+        folders = (self.folder_by,) if self.folder_by else ()
+        write_copy(df, self.rows_path, folders)
+        (df.select(*self.key, *folders).limit(0).withColumn("_version", F.lit(None).cast("int"))
          .write.mode("overwrite").parquet(f"{self.log_path}/v={0:08d}"))
 
     def _log(self) -> DataFrame:
@@ -78,7 +81,15 @@ class LoggedTable:
         if version is not None:
             log = log.where(F.col("_version") <= version)
         gone = log.select(*self.key)
-        return rows.join(gone, list(self.key), "left_anti").select(*rows.columns)
+        if not self.folder_by:
+            return rows.join(gone, list(self.key), "left_anti").select(*rows.columns)
+        # One value per folder that lost rows.
+        touched = [r[0] for r in log.select(self.folder_by).distinct().collect()]
+        value = F.col(self.folder_by)
+        hit = value.isin([v for v in touched if v is not None])
+        hit = F.coalesce(hit, F.lit(None in touched))
+        left = rows.where(hit).join(gone, list(self.key), "left_anti").select(*rows.columns)
+        return rows.where(~hit).unionByName(left)
 
     def delete_where(self, condition: Column) -> int:
         """Delete rows where `condition` is true (null keeps the row); returns the new version."""

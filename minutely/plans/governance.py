@@ -212,7 +212,8 @@ def publish_shares(spark: SparkSession, shared: DataFrame, tables: dict[str, Dat
     return out
 
 
-def share_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_export_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Copies of the shared tables, one per share; a call with an earlier `run_id` replaces that run's copies."""
     shared = access.shared_objects(read_table(spark, data_dir, "grants"), read_table(spark, data_dir, "db_objects"))
     tables = {FACT_TABLE: fact_sales(read_table(spark, data_dir, "sale_feed"))}
-    return publish_shares(spark, shared, tables, job_area(spark, "share_export"))
+    return publish_shares(spark, shared, tables, job_area(spark, "share_export", run_id))

@@ -119,8 +119,8 @@ def snapshot_at_offset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restored_then_deleted(spark: SparkSession, data_dir: str) -> tuple[history.LoggedTable, int]:
     feed = read_table(spark, data_dir, "sale_feed")
-    table = history.LoggedTable(spark, job_area(spark, "sales_fact_restore"))
-    table.create(history.sales_as_of(feed, RESTORE_CUT).select(*FACT_OUTPUT), partition_by=("sale_date",))
+    table = history.LoggedTable(spark, job_area(spark, "sales_fact_restore"), folder_by="sale_date")
+    table.create(history.sales_as_of(feed, RESTORE_CUT).select(*FACT_OUTPUT))
     version = table.delete_where(F.col("sale_date") == F.lit(DELETED_SALE_DATE).cast("date"))
     return table, version
 

@@ -1,9 +1,11 @@
 """Loading jobs: stage files to landing, landing to staging, staging to the star schema,
 the stored KPIs kept current per load, and consumers of the staging feed.
 
-Batch jobs and streams share the step functions of streaming.pipeline; every
-job keeps its tables under a fresh folder of the shared job area and returns
-the resulting table read back.
+Batch jobs and streams share the step functions of streaming.pipeline.  Every
+job keeps its tables, stream checkpoints and positions in a folder of the
+shared job area and returns the resulting table read back.  The folder is a
+fresh one unless `run_id` names it: a call with the `run_id` of an earlier one
+continues there and handles only what is new.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from minutely.operators import landing as ld
 from minutely.operators import products
 from minutely.plans import dashboard
+from minutely.session import keep_json_values
 from minutely.sources.tables import read_table, stream_table
 from minutely.sources.workspace import job_area
 from minutely.streaming import aggregates as agg
@@ -57,29 +60,30 @@ def _next_feed_batch(spark: SparkSession, data_dir: str) -> int:
 
 def json_array_explode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every staged body that is exactly one JSON array."""
+    keep_json_values(spark)
     files = read_table(spark, data_dir, "sale_files")
     return ld.explode_arrays(files, pos_name="pos").select(
         "file_id", F.col("pos").cast("int").alias("pos"), F.to_json("v").alias("element"))
 
 
-def landing_bulk_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_bulk_load_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """One batch copy of all counted stage files into landing; a rerun would add nothing."""
-    pipe = SalesPipeline(spark, job_area(spark, "landing_bulk_load"))
+    pipe = SalesPipeline(spark, job_area(spark, "landing_bulk_load", run_id))
     pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
     pipe.land_batch(read_table(spark, data_dir, "sale_files"), pipe.landed_paths.table.next_batch())
-    return pipe.landing.read().select(*ld.LANDING_COLUMNS)
+    return ld.landing_texts(pipe.landing.read())
 
 
-def stage_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_file_ingest_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Stream the stage into landing, each counted file once, resumable from its checkpoint."""
-    pipe = SalesPipeline(spark, job_area(spark, "stage_file_ingest"))
+    pipe = SalesPipeline(spark, job_area(spark, "stage_file_ingest", run_id))
     pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
     run_available(start(stream_table(spark, data_dir, "sale_files"), pipe.land_batch, pipe.checkpoint("ingest")))
-    return pipe.landing.read().select(*ld.LANDING_COLUMNS)
+    return ld.landing_texts(pipe.landing.read())
 
 
-def _land_and_type(spark: SparkSession, data_dir: str, job: str) -> SalesPipeline:
-    pipe = SalesPipeline(spark, job_area(spark, job))
+def _land_and_type(spark: SparkSession, data_dir: str, job: str, run_id: str | None = None) -> SalesPipeline:
+    pipe = SalesPipeline(spark, job_area(spark, job, run_id))
     pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
     batch = pipe.landed_paths.table.next_batch()
     landed = pipe.land_batch(read_table(spark, data_dir, "sale_files"), batch)
@@ -87,15 +91,15 @@ def _land_and_type(spark: SparkSession, data_dir: str, job: str) -> SalesPipelin
     return pipe
 
 
-def staging_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Land the counted stage files and type their elements into staging rows."""
-    pipe = _land_and_type(spark, data_dir, "staging_load")
+    pipe = _land_and_type(spark, data_dir, "staging_load", run_id)
     return pipe.staging.read().select(*ld.STAGING_TYPED)
 
 
-def staging_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rejects_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Every counted file and element the staging load rejects, with the reason."""
-    pipe = _land_and_type(spark, data_dir, "staging_rejects")
+    pipe = _land_and_type(spark, data_dir, "staging_rejects", run_id)
     return pipe.file_rejects.read().unionByName(pipe.element_rejects.read()).select(*ld.REJECT_COLUMNS)
 
 
@@ -108,9 +112,10 @@ def _stage_cycle(pipe: SalesPipeline, loaded: DataFrame, first_batch_id: int):
     return handle
 
 
-def staging_load_stream_job(spark: SparkSession, data_dir: str, continuous: bool = False) -> DataFrame:
+def staging_load_stream_job(spark: SparkSession, data_dir: str, continuous: bool = False,
+                            run_id: str | None = None) -> DataFrame:
     """Stream stage files through landing into staging, one micro-batch per load cycle."""
-    pipe = SalesPipeline(spark, job_area(spark, "staging_load_stream"))
+    pipe = SalesPipeline(spark, job_area(spark, "staging_load_stream", run_id))
     handler = _stage_cycle(pipe, _feed_paths(spark, data_dir), _next_feed_batch(spark, data_dir))
     run_available(start(stream_table(spark, data_dir, "sale_files"), handler, pipe.checkpoint("stage_cycle"),
                         continuous))
@@ -119,17 +124,17 @@ def staging_load_stream_job(spark: SparkSession, data_dir: str, continuous: bool
 
 # --- star schema ---------------------------------------------------------------------------
 
-def process_new_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_new_sales_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Consume staging as a stream; append facts with dense ids and insert first-seen products."""
-    pipe = SalesPipeline(spark, job_area(spark, "process_new_sales"))
+    pipe = SalesPipeline(spark, job_area(spark, "process_new_sales", run_id))
     run_available(start(stream_table(spark, data_dir, "sale_feed"), pipe.load_facts_batch,
                         pipe.checkpoint("fact_load")))
     return pipe.facts().select(*FACT_OUTPUT)
 
 
-def sales_refresh_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_refresh_cycle_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The scheduled chain: stage -> landing -> staging, then staging (old and new) -> star schema."""
-    pipe = SalesPipeline(spark, job_area(spark, "sales_refresh_cycle"))
+    pipe = SalesPipeline(spark, job_area(spark, "sales_refresh_cycle", run_id))
     handler = _stage_cycle(pipe, _feed_paths(spark, data_dir), _next_feed_batch(spark, data_dir))
     run_available(start(stream_table(spark, data_dir, "sale_files"), handler, pipe.checkpoint("stage_cycle")))
     new_staging = (spark.readStream.schema(pipe.staging._stored).parquet(pipe.staging.path)
@@ -139,13 +144,13 @@ def sales_refresh_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.facts().select("file_name", "file_pos", *FACT_OUTPUT)
 
 
-def independent_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def independent_consumers_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Two consumers of the staging feed, facts and products, each with its own position.
 
     Returns one row per consumer and committed batch, with the rows the
     consumer's table holds.
     """
-    area = job_area(spark, "independent_consumers")
+    area = job_area(spark, "independent_consumers", run_id)
     facts = SalesPipeline(spark, f"{area}/facts")
     product_side = SalesPipeline(spark, f"{area}/products")
 
@@ -166,56 +171,56 @@ def independent_consumers_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                              "committed_at", product_rows.alias("rows"))))
 
 
-def staging_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_change_feed_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Pending staging rows for a consumer positioned at CONSUMER_POSITION (a peek; it does not move)."""
-    consumer = FeedConsumer(spark, job_area(spark, "staging_change_feed"), "gold_consumer")
+    consumer = FeedConsumer(spark, job_area(spark, "staging_change_feed", run_id), "gold_consumer")
     consumer.start_at(CONSUMER_POSITION)
     return consumer.peek(read_table(spark, data_dir, "sale_feed"))
 
 
 # --- stored KPIs ----------------------------------------------------------------------------
 
-def _run_aggregate(spark: SparkSession, data_dir: str, job: str, factory) -> DataFrame:
-    area = job_area(spark, job)
+def _run_aggregate(spark: SparkSession, data_dir: str, job: str, factory, run_id: str | None = None) -> DataFrame:
+    area = job_area(spark, job, run_id)
     state = factory(spark, area)
     run_available(start(stream_table(spark, data_dir, "sale_feed"), state.apply, f"{area}/checkpoints/sums"))
     return state.snapshot()
 
 
-def sales_per_minute_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_aggregate(spark, data_dir, "sales_per_minute_stream", agg.sales_per_minute_state) \
+def sales_per_minute_stream_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return _run_aggregate(spark, data_dir, "sales_per_minute_stream", agg.sales_per_minute_state, run_id) \
         .select("region", "mins", "tot_sales")
 
 
-def revenue_by_region_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_aggregate(spark, data_dir, "revenue_by_region_stream", agg.revenue_by_region_state) \
+def revenue_by_region_stream_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return _run_aggregate(spark, data_dir, "revenue_by_region_stream", agg.revenue_by_region_state, run_id) \
         .select("total_revenue", "region")
 
 
-def units_sold_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_aggregate(spark, data_dir, "units_sold_stream", agg.units_sold_state).select("total_units")
+def units_sold_stream_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return _run_aggregate(spark, data_dir, "units_sold_stream", agg.units_sold_state, run_id).select("total_units")
 
 
-def tot_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tot_revenue_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Stored revenue per region, refreshed with each load."""
-    return _run_aggregate(spark, data_dir, "tot_revenue", agg.revenue_by_region_state) \
+    return _run_aggregate(spark, data_dir, "tot_revenue", agg.revenue_by_region_state, run_id) \
         .select("total_revenue", "region")
 
 
-def tot_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tot_units_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Stored units sold, refreshed with each load."""
-    return _run_aggregate(spark, data_dir, "tot_units", agg.units_sold_state).select("total_units")
+    return _run_aggregate(spark, data_dir, "tot_units", agg.units_sold_state, run_id).select("total_units")
 
 
-def incremental_aggregate_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_aggregate(spark, data_dir, "incremental_aggregate_refresh", agg.region_sums_state) \
+def incremental_aggregate_refresh_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return _run_aggregate(spark, data_dir, "incremental_aggregate_refresh", agg.region_sums_state, run_id) \
         .select("region", "total_revenue", "total_units")
 
 
 # --- product change stream ------------------------------------------------------------------
 
-def product_merge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    area = job_area(spark, "product_merge_stream")
+def product_merge_stream_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    area = job_area(spark, "product_merge_stream", run_id)
     merge = ProductMerge(spark, area, products.catalog_dimension(read_table(spark, data_dir, "catalog_rows")))
     run_available(start(stream_table(spark, data_dir, "product_changes"), merge.apply,
                         f"{area}/checkpoints/changes"))
@@ -224,9 +229,9 @@ def product_merge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- producer files ------------------------------------------------------------------------
 
-def sales_json_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_json_export_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Write every staged row back out as gzip JSON array files per load batch; count what reads back."""
     from minutely.sources.stage import read_json_batches, write_json_batches
-    path = job_area(spark, "sales_json_export") + "/stage"
+    path = job_area(spark, "sales_json_export", run_id) + "/stage"
     write_json_batches(read_table(spark, data_dir, "sale_feed"), path)
     return read_json_batches(spark, path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutely.functions.columns import printed_price
+from minutely.functions.columns import as_printed, printed_price
 from minutely.operators.facts import fact_sales, sales
 from minutely.plans.dashboard import PRODUCT_DIMENSION_SQL, SALE_FACTS_SQL, calendar, product_dimension
 from minutely.sources.tables import read_table, write_partitioned
@@ -66,7 +66,7 @@ HAVING count(*) FILTER (WHERE f.unit_price IS DISTINCT FROM d.unit_price) > 0"""
 def catalog_prices(catalog: DataFrame) -> DataFrame:
     """Catalog rows keyed by product_id (row_no as text), price as printed."""
     return catalog.select(F.col("row_no").cast("string").alias("product_id"), "product_name", "category",
-                          F.col("price").cast("string").try_cast("decimal(38,10)").alias("price"))
+                          as_printed("price").alias("price"))
 
 
 def price_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def price_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return priced.select(
         "file_name", "file_pos", "order_id", "product_id", "product_name", "category", "quantity",
         F.round("price", 2).try_cast("decimal(10,2)").alias("unit_price"),
-        F.round(F.col("price") * F.col("quantity"), 2).try_cast("decimal(10,2)").alias("total_amount"),
+        F.round(F.col("price") * F.col("quantity").try_cast("decimal(10,0)"), 2).try_cast("decimal(10,2)").alias("total_amount"),
         "region")
 
 

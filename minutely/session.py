@@ -29,8 +29,12 @@ def build_session(app_name: str = "minutely", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.") and "stateStore" not in key:
-            spark.conf.set(key, value)
+def keep_json_values(spark: SparkSession) -> None:
+    """Let this session read and store every JSON value as it is written.
+
+    By default Spark rejects a whole document for one object that repeats a key
+    (here the last value counts), and may store an integer as a decimal when
+    other rows hold fractions under the same key.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.inferShreddingSchema", "false")

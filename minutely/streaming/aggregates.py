@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from minutely.functions.columns import minute_of, region_name
 from minutely.operators.facts import SALE_KEY, first_copies
@@ -36,7 +35,7 @@ class IncrementalAggregate:
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         firsts = first_copies(rows, *self.columns)
-        new = firsts.join(self.seen.seen(firsts, before=batch), list(SALE_KEY), "left_anti").persist()
+        new = firsts.join(self.seen.seen(rows, before=batch), list(SALE_KEY), "left_anti").persist()
         try:
             delta = new.groupBy(*[e.alias(k) for k, e in self.keys.items()]).agg(
                 *[F.sum(e).alias(m) for m, e in self.measures.items()])
@@ -50,10 +49,9 @@ class IncrementalAggregate:
 
     def snapshot(self, before: int | None = None) -> DataFrame:
         """The stored table after the last committed batch (below `before` when given)."""
-        log = self.snapshots.committed(before)
-        latest = log.select(F.max("batch").alias("batch"))
-        rows = self.snapshots.read(before=before, with_batch=True)
-        return rows.join(latest, "batch", "left_semi").drop("batch")
+        latest = self.snapshots.committed(before).select(F.max("batch")).first()[0]
+        # A literal prunes the scan to that batch's folder.
+        return self.snapshots.read(with_batch=True).where(F.col("batch") == F.lit(latest)).drop("batch")
 
 
 def sales_per_minute_state(spark: SparkSession, root: str) -> IncrementalAggregate:
@@ -82,7 +80,3 @@ def region_sums_state(spark: SparkSession, root: str) -> IncrementalAggregate:
         measures={"total_revenue": F.col("total_amount"), "total_units": F.col("quantity")},
         columns=("region", "total_amount", "quantity"),
         schema="region string, total_revenue decimal(20,2), total_units bigint")
-
-
-def empty_like(schema: str, spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], StructType.fromDDL(schema))

@@ -21,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from minutely.operators import landing as ld
 from minutely.operators.facts import SALE_KEY, STAGING_COLUMNS, first_copies, first_staged
 from minutely.operators.ids import dense_ids
+from minutely.session import keep_json_values
 from minutely.streaming.tables import BatchTable, KeyRegistry
 
 FEED_DDL = ("order_id string, product_id string, product_name string, category string, quantity bigint, "
             "unit_price decimal(10,2), total_amount decimal(10,2), region string, order_timestamp timestamp_ntz, "
             "file_name string, file_pos int, loaded_at timestamp_ntz, batch_id bigint")
-LANDING_DDL = ("file_id bigint, file_name string, staged_at timestamp_ntz, file_pos int, element string, "
+LANDING_DDL = ("file_id bigint, file_name string, staged_at timestamp_ntz, file_pos int, element variant, "
                "loaded_at timestamp_ntz")
 FILE_REJECT_DDL = "file_id bigint, file_name string, file_pos int, reason string, field string"
 DIM_DDL = "product_id string, product_name string, category string, unit_price decimal(10,2)"
@@ -42,6 +43,7 @@ class SalesPipeline:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        keep_json_values(spark)
         self.landing = BatchTable(spark, f"{self.root}/landing", LANDING_DDL)
         self.landed_paths = KeyRegistry(spark, f"{self.root}/landed_paths", key=("file_name",))
         self.file_rejects = BatchTable(spark, f"{self.root}/quarantine_files", FILE_REJECT_DDL)
@@ -108,7 +110,7 @@ class SalesPipeline:
 
         firsts = first_copies(staged, *STAGING_COLUMNS)
         # Only earlier facts of the files in this batch can repeat a sale of it.
-        new = firsts.join(self.fact_keys.seen(firsts, before=batch), list(SALE_KEY), "left_anti")
+        new = firsts.join(self.fact_keys.seen(staged, before=batch), list(SALE_KEY), "left_anti")
         base = self.id_ranges.read(before=batch).select(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
         numbered = dense_ids(new, ["loaded_at", "file_name", "file_pos"], id_col="sale_id", start=base + 1)
         facts = numbered.select(

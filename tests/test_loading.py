@@ -149,6 +149,25 @@ def test_array_parsing_edge_cases(spark):
     assert sizes == [2, 0, None, None, None, None, None, 1]
 
 
+def test_repeated_keys_and_fractions_of_an_element(spark, tmp_path):
+    """A repeated key costs no other element, and 2.0 is no JSON integer."""
+    body = '[{"order_id": "a", "quantity": 1, "quantity": 3}, {"order_id": "b", "quantity": 2.0}, {"order_id": "c"}]'
+    files = spark.createDataFrame([(1, "new.json", body)], "file_id bigint, file_name string, body string") \
+        .withColumn("staged_at", F.localtimestamp())
+    pipe = SalesPipeline(spark, str(tmp_path / "tables"))
+    pipe.type_batch(pipe.land_batch(files, 0), 0, 1)
+    assert_same_rows(pipe.staging.read().select("order_id", "quantity").collect(), [("a", 3), ("c", None)])
+    assert_same_rows(pipe.element_rejects.read().select("file_pos", "reason", "field").collect(), [(1, "bad_value", "quantity")])
+
+
+def test_jobs_continue_in_the_folder_of_an_earlier_run(spark):
+    odd = data_dir("odd")
+    for job in (L.landing_bulk_load_job, L.stage_file_ingest_job, L.process_new_sales_job, L.tot_revenue_job):
+        first = job(spark, odd, run_id="same").collect()
+        assert first
+        assert_same_rows(job(spark, odd, run_id="same").collect(), first)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_landing_bulk_load_counts_each_path_once(spark, scale):
     expected = [(f.file_id, f.file_name, pos, _dump(e))

@@ -19,6 +19,7 @@ def test_json_batches_round_trip(spark, tmp_path):
     path = str(tmp_path / "out")
     stage.write_json_batches(feed, path)
     back = stage.read_json_batches(spark, path)
+    assert back.schema["batch_id"].dataType.simpleString() == "bigint"
     cols = ["batch_id", "order_id", "product_id", "product_name", "category", "quantity", "unit_price",
             "total_amount", "region", "order_timestamp"]
     assert back.select(*cols).exceptAll(feed.select(*cols)).count() == 0

@@ -65,6 +65,27 @@ def test_heavy_hitters_guarantees(spark, duck, scale):
     assert all(abs(v - float(exact[p])) <= 0.005 * total for p, v in got.items())
 
 
+def test_totals_and_prices_round_once(spark):
+    from minutely.plans.star import price_sales
+    catalog = spark.createDataFrame([(1, "a", "c", 0.0049999996), (2, "b", "c", 2.67499999999999), (3, "d", "c", 2.675)],
+                                    "row_no bigint, product_name string, category string, price double")
+    lines = spark.createDataFrame([("f", k, "o", str(k), 1, "r") for k in (1, 2, 3)],
+                                  "file_name string, file_pos int, order_id string, product_id string, quantity bigint, region string")
+    got = {r.product_id: (str(r.unit_price), str(r.total_amount)) for r in price_sales(lines, catalog).collect()}
+    assert got == {"1": ("0.00", "0.00"), "2": ("2.67", "2.67"), "3": ("2.68", "2.68")}
+
+
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    from minutely.functions.columns import minute_of
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # this wall-clock time is skipped there when summer time begins
+        row = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:59.5' AS t").select(minute_of("t").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2025-03-09 02:30:00"
+
+
 def test_order_lookup_is_exact(spark):
     rows = s.order_lookup_job(spark, data_dir("odd")).collect()
     assert all(r.order_id == s.LOOKUP_ORDER_ID for r in rows)
