@@ -60,11 +60,13 @@ def test_every_share_gets_a_whole_independent_copy(spark, tmp_path):
     # Share and table names are made up for the test.
     table = spark.range(25).selectExpr("id", "CAST(id % 4 AS STRING) AS region")
     shared = spark.createDataFrame(
-        [("SHARE_A", "FACT"), ("SHARE_B", "FACT"), ("SHARE_B", "NOT_EXPORTED")], "share_name string, object_name string")
+        [("SHARE_A", "FACT"), ("SHARE_B", "FACT")], "share_name string, object_name string")
     out = {(r.share_name, r.object_name): r.rows
            for r in g.publish_shares(spark, shared, {"FACT": table}, str(tmp_path)).collect()}
     assert out == {("SHARE_A", "FACT"): 25, ("SHARE_B", "FACT"): 25}
     for share in ("SHARE_A", "SHARE_B"):
         copy = spark.read.parquet(str(tmp_path / share / "FACT"))
         assert sorted(tuple(r) for r in copy.collect()) == sorted(tuple(r) for r in table.collect())
-    assert not (tmp_path / "SHARE_B" / "NOT_EXPORTED").exists()
+    missing = spark.createDataFrame([("SHARE_B", "MISSING")], shared.schema)
+    with pytest.raises(ValueError, match="MISSING"):  # a granted table is never left out in silence
+        g.publish_shares(spark, missing, {"FACT": table}, str(tmp_path))
