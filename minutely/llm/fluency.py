@@ -1,109 +1,121 @@
-"""Language-model scores: stupid backoff over n-gram counts of the corpus, computed as joins and sums.
+"""Language-model scores: stupid backoff over the counts of all words, pairs and triples of the corpus.
 
 The score of a word is its relative frequency after the longest known context,
-times 0.4 for each shorter step.  As an n-gram is only known if its ends are,
-the log score of a text is a sum: what its words give on their own, plus a fixed
-gain for every known pair and triple in it.  Gains are a table keyed by n-gram.
+times 0.4 for each shorter step.  N-grams are counted in a table dealt out by
+their hashes, and no part of it is ever gathered in one place:
+
+1. Texts are dealt into blocks.  A block sends every range of hashes its
+   distinct n-grams of that range with their counts.
+2. A range adds up what all blocks sent, and answers each with the totals.
+3. A block reads its texts again and scores every word by the totals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutely.llm.similar import _mixed, _packed
 from minutely.llm.text import words_of
 from minutely.sources.tables import read_table
 
 BACKOFF = math.log(0.4)
-# Words rarer than one in so many are unknown: the vocabulary never has more words than this.
-RARITY = 20_000
-# Pairs and triples seen less often are unknown.
+# A pair or triple seen once is only known from the text that is scored, and says nothing about it.
 MIN_COUNT = 2
-WORD_BITS = 20
-TRIPLE = 1 << 61
-
-
-def vocabulary(docs: DataFrame) -> pd.DataFrame:
-    """Words of at least one in `RARITY` running words, by hash: columns key, n; and the number of all words as `total`."""
-    counts = docs.select(F.explode(words_of(F.lower("text"))).alias("word")).groupBy("word").agg(
-        F.count("*").alias("n")).persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        words = counts.where(F.col("n") * RARITY >= total).sort("word").collect()
-    finally:
-        counts.unpersist()
-    keys = pd.util.hash_array(np.array([w.word.encode() for w in words], dtype=object), categorize=False) if words else []
-    known = pd.DataFrame({"key": np.array(keys, dtype=np.uint64), "n": [w.n for w in words]}).sort_values("key")
-    known.attrs["total"] = total
-    return known.reset_index(drop=True)
-
-
-def _grams(docs: DataFrame, known: pd.DataFrame) -> DataFrame:
-    """(doc_id, n_words, alone, gram, n): pairs and triples of known words per document, each once with its count.
-
-    `alone` is the log score of the words without any context.  Word ids are places in the vocabulary, from 1.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (known["key"].to_numpy(), np.log(np.append(1 / RARITY, known["n"] / max(known.attrs["total"], 1)))))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("alone", pa.float64()),
-                        ("grams", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, logs = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [_counted(text.as_py() or "", keys, logs) for text in part["text"]]
-                columns = [pa.array(column, kind.type) for column, kind in zip(zip(*rows), list(schema)[1:])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], schema=schema)
-
-    return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(
-        read, "doc_id long, n_words long, alone double, grams array<long>, counts array<int>")
-
-
-def _counted(text: str, keys: np.ndarray, logs: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
-    words = text.encode("utf-8", "surrogatepass").split()
-    if not words or not len(keys):
-        return len(words), 0.0, np.zeros(0, np.int64), np.zeros(0, np.int32)
-    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    ids = np.where(keys[place] == hashes, place + 1, 0).astype(np.int64)
-    steps = max(0, 2 * len(ids) - 3) if len(ids) > 1 else 0  # the first word has no context, the second one word
-    pairs = (ids[:-1] << WORD_BITS) | ids[1:]
-    known = (ids[:-1] > 0) & (ids[1:] > 0)
-    triples = (TRIPLE | (ids[:-2] << 2 * WORD_BITS) | pairs[1:])[known[:-1] & known[1:]]
-    grams, counts = np.unique(np.concatenate([pairs[known], triples]), return_counts=True)
-    return len(ids), float(logs[ids].sum() + steps * BACKOFF), grams, counts.astype(np.int32)
-
-
-def _gains(grams: DataFrame, known: pd.DataFrame) -> DataFrame:
-    """(gram, gain): how much a known pair or triple adds to what its shorter contexts give."""
-    spark, mask = grams.sparkSession, (1 << WORD_BITS) - 1
-    counts = grams.select(F.explode(F.arrays_zip("grams", "counts")).alias("g")).groupBy(F.col("g.grams").alias("gram")).agg(
-        F.sum("g.counts").alias("n")).where(F.col("n") >= MIN_COUNT).checkpoint()
-    words = spark.createDataFrame([(k + 1, int(n)) for k, n in enumerate(known["n"])], "word long, of_word long")
-    pairs = counts.where(F.col("gram") < TRIPLE)
-    first = words.select(F.col("word").alias("v"), F.col("of_word").alias("nv"))
-    last = words.select(F.col("word").alias("w"), F.col("of_word").alias("nw"))
-    scored = (pairs.withColumns({"v": F.shiftright("gram", WORD_BITS), "w": F.col("gram").bitwiseAND(mask)})
-              .join(F.broadcast(first), "v").join(F.broadcast(last), "w")
-              .select("gram", "n", F.log(F.col("n") / F.col("nv")).alias("score"),
-                      F.log(F.col("nw") / F.lit(known.attrs["total"])).alias("shorter")))
-    triples = counts.where(F.col("gram") >= TRIPLE).withColumns({
-        "before": F.shiftright(F.col("gram") - TRIPLE, WORD_BITS),
-        "after": F.col("gram").bitwiseAND((1 << 2 * WORD_BITS) - 1)})
-    context = scored.select(F.col("gram").alias("before"), F.col("n").alias("of_context"))
-    suffix = scored.select(F.col("gram").alias("after"), F.col("score").alias("shorter"))
-    longer = triples.join(context, "before").join(suffix, "after").select(
-        "gram", F.log(F.col("n") / F.col("of_context")).alias("score"), "shorter")
-    return scored.select("gram", "score", "shorter").union(longer).select(
-        "gram", (F.col("score") - F.col("shorter") - BACKOFF).alias("gain"))
+# About so many words are in a block.
+BLOCK_WORDS = 1 << 20
+COUNTS = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+COUNTS_DDL = "block long, range long, grams binary, counts binary"
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, all their second bytes and so on, each compressed on its own."""
+    compressor = zstandard.ZstdCompressor(1)
+    return b"".join(compressor.compress(plane.tobytes()) for plane in numbers.view(np.uint8).reshape(-1, 8).T)
+
+
+def _numbers(planes: pa.Scalar) -> np.ndarray:
+    raw = zstandard.ZstdDecompressor().stream_reader(planes.as_py(), read_across_frames=True).read()
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+class _Words:
+    """The words of several compressed texts in a row: hashes, and each one's place in its text."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        reader = zstandard.ZstdDecompressor()
+        split = [reader.decompress(text.as_py()).split() for text in texts]
+        self.lengths = np.array([len(words) for words in split], np.int64)
+        self.hashes = np.concatenate([np.zeros(0, np.uint64), *(
+            pd.util.hash_array(np.array(words, dtype=object), categorize=False) for words in split if words)])
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.place = np.arange(len(self.hashes)) - np.repeat(starts, self.lengths)
+
+    def grams(self) -> np.ndarray:
+        """Hashes of all words, then of all pairs, then of all triples within a text."""
+        pairs = _mixed(self.hashes[:-1], self.hashes[1:])
+        triples = _mixed(pairs[:-1], self.hashes[2:])
+        return np.concatenate([self.hashes, pairs[self.place[1:] > 0], triples[self.place[2:] > 1]])
+
+    def scores(self, counts: np.ndarray, total: int) -> np.ndarray:
+        """Log score of each text, given how often the corpus has each of `grams()`, and how many words."""
+        second, third = np.flatnonzero(self.place > 0), np.flatnonzero(self.place > 1)
+        alone, pairs, triples = np.split(counts, [len(self.place), len(self.place) + len(second)])
+        steps = np.minimum(self.place, 2)
+        score = np.log(alone / total) + BACKOFF * steps
+        known = pairs >= MIN_COUNT
+        at = second[known]
+        score[at] = np.log(pairs[known] / alone[at - 1]) + BACKOFF * (steps[at] - 1)
+        contexts = np.zeros(len(self.place), counts.dtype)
+        contexts[second] = pairs
+        known = triples >= MIN_COUNT
+        at = third[known]
+        score[at] = np.log(triples[known] / contexts[at - 1])
+        text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.bincount(text, weights=score, minlength=len(self.lengths)).astype(np.float64)  # integers if empty
+
+
+def _counted(n_ranges: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Step 1: the distinct n-grams of a block and their counts, a row for each range."""
+    width = np.uint64((1 << 64) // n_ranges + 1)
+
+    def count(key: tuple, texts: pa.Table) -> pa.Table:
+        grams, counts = np.unique(_Words(texts["text"]).grams(), return_counts=True)
+        ranges, starts = np.unique(grams // width, return_index=True)
+        ends = [*starts[1:], len(grams)]
+        return pa.table([
+            pa.array([key[0].as_py()] * len(ranges), pa.int64()), pa.array(ranges.astype(np.int64)),
+            pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+            pa.array([_planes(counts[a:b].astype(np.uint64)) for a, b in zip(starts, ends)], pa.binary())], schema=COUNTS)
+    return count
+
+
+def _added_up(sent: pa.Table) -> pa.Table:
+    """Step 2: the rows of one range with the counts of the whole corpus, and without the n-grams."""
+    grams = [np.cumsum(_numbers(g), dtype=np.uint64) for g in sent["grams"]]
+    found, where = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.zeros(len(found), np.uint64)
+    np.add.at(totals, where, np.concatenate([_numbers(c) for c in sent["counts"]]))
+    answers = np.split(totals[where], np.cumsum([len(g) for g in grams])[:-1])
+    return pa.table([sent["block"], sent["range"], pa.nulls(len(sent), pa.binary()),
+                     pa.array([_planes(a) for a in answers], pa.binary())], schema=COUNTS)
+
+
+def _scored(total: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Step 3: number of words and log score of each text of a block."""
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        words = _Words(texts["text"])
+        _, where = np.unique(words.grams(), return_inverse=True)
+        counts = np.concatenate([np.zeros(0, np.uint64), *map(_numbers, totals.sort_by("range")["counts"])])
+        return pa.table({"doc_id": texts["doc_id"], "n_words": words.lengths, "log_score": words.scores(counts[where], total)})
+    return score
 
 
 def fluency(docs: DataFrame) -> DataFrame:
@@ -112,17 +124,18 @@ def fluency(docs: DataFrame) -> DataFrame:
     Documents without words, null texts included, score 0 with a null mean.  Rows that share a
     doc_id are summed into one.
     """
-    known = vocabulary(docs)
-    grams = _grams(docs, known)
-    alone = grams.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("alone").alias("alone"))
-    each = grams.select("doc_id", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
-        "doc_id", F.col("g.grams").alias("gram"), F.col("g.counts").alias("n"))
-    context = each.join(_gains(grams, known), "gram").groupBy(F.col("doc_id").alias("of")).agg(
-        F.sum(F.col("n") * F.col("gain")).alias("gained"))
-    score = F.round(F.col("alone") + F.coalesce("gained", F.lit(0.0)), 6)
-    return alone.join(context, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "n_words", score.alias("log_score"),
-        F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score"))
+    total = docs.agg(F.sum(F.size(words_of(F.col("text"))))).first()[0] or 0
+    n_blocks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_WORDS + 1)
+    packed = _packed(docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("long")
+    texts = packed.select(block.alias("block"), "doc_id", "text").groupBy("block")  # on both ways, so that it is shuffled once
+    totals = (texts.applyInArrow(_counted(n_blocks), COUNTS_DDL)
+              .groupBy("range").applyInArrow(_added_up, COUNTS_DDL).select("block", "range", "counts"))
+    scored = texts.cogroup(totals.groupBy("block")).applyInArrow(
+        _scored(total), "doc_id long, n_words long, log_score double")
+    score = F.round(F.sum("log_score"), 6)
+    return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), score.alias("log_score")).withColumn(
+        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
 def document_fluency_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -122,6 +124,24 @@ def test_scores_exist_for_every_document_and_for_none(docs):
     assert fluency.fluency(docs.limit(0)).count() == 0
 
 
+def test_scores_equal_backoff_over_all_words(spark):
+    """Rare words count like any other: among 60,000 running words, 'rare pair here' is known from two texts."""
+    texts = ["common " * 30_000, "common " * 30_000, "rare pair here", "Rare pair here too", "one", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [(t or "").lower().split() for t in texts]
+    counts = Counter(tuple(w[k:k + n]) for w in split for n in (1, 2, 3) for k in range(len(w) - n + 1))
+
+    def brute(context, word):
+        if not context:
+            return math.log(counts[(word,)] / sum(map(len, split)))
+        if counts[(*context, word)] >= 2:
+            return math.log(counts[(*context, word)] / counts[context])
+        return math.log(0.4) + brute(context[1:], word)
+
+    want = {i: sum(brute(tuple(w[max(0, k - 2):k]), w[k]) for k in range(len(w))) for i, w in enumerate(split)}
+    assert {r.doc_id: r.log_score for r in fluency.fluency(docs).collect()} == pytest.approx(want, abs=1e-5)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert similar.similar_groups(none).count() == 0
