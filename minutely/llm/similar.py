@@ -229,11 +229,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without near-duplicates: of each group the document with the smallest id stays, once."""
-    groups = similar_groups(docs.select("doc_id", "text"), width, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    """The rows of `docs` without near-duplicates: of each group the document with the smallest id stays, once.
+
+    Documents are told apart by id and text together, so different texts never replace each other
+    where ids are null or repeated.  Null ids come last.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(key.alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = docs.select(key.alias("_key"), "doc_id").distinct()
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = ids.join(groups, "_key").groupBy("component_id").agg(best.alias("best")).select(F.col("best._key").alias("_kept"))
     first = F.row_number().over(Window.partitionBy("_kept").orderBy(F.length("text")))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).withColumn("_first", first).where("_first = 1")
+    return (docs.join(kept, key == F.col("_kept")).withColumn("_first", first).where("_first = 1")
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

@@ -47,6 +47,15 @@ def test_similar_groups_equal_all_pairs(docs):
     assert got == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [" ".join(f"{c}{k}" for k in range(40)) for c in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]),
+            (None, texts[4] + " more"), (None, texts[0]), (None, texts[1] + " more")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text[:2] for r in kept) == ["a0", "b0", "c0", "d0", "e0"]
+    assert [r.doc_id for r in kept if r.text == texts[4]] == [8]
+
+
 def test_repeated_windows_are_counted_whole(docs):
     def brute(text):
         words = (text or "").split()
