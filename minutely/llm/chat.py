@@ -83,33 +83,36 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def read_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation, read back from its segments: turn count, text and loss lengths and digests.
 
+    `n_out_of_order` is the number of turns whose role may not follow the one before.
+
     Conversations are read turn by turn in order; only running digests are kept,
     however long one is.
     """
     columns = [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
-               ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+               ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+               ("n_out_of_order", pa.int64())]
     schema = pa.schema(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversation: _Reading | None = None
         for batch in batches:
             done = []
-            for conv_id, segments in zip(batch["conv_id"].to_pylist(), batch["segments"].to_pylist()):
+            for conv_id, segments, in_order in zip(*(batch[c].to_pylist() for c in ("conv_id", "segments", "in_order"))):
                 if conversation is None or conversation.conv_id != conv_id:
                     if conversation is not None:
                         done.append(conversation.row())
                     conversation = _Reading(conv_id, template)
-                conversation.add(segments)
+                conversation.add(segments, in_order)
             if done:
                 yield pa.RecordBatch.from_pylist(done, schema)
         if conversation is not None:
             yield pa.RecordBatch.from_pylist([conversation.row()], schema)
 
     place = fresh_name(formatted.columns, "place")
-    ordered = (formatted.select(F.col("conv_id").cast("long"), F.struct("turn", "role", "text").alias(place), "segments")
-               .repartition("conv_id").sortWithinPartitions("conv_id", place).select("conv_id", "segments"))
+    ordered = (formatted.select(F.col("conv_id").cast("long"), F.struct("turn", "role", "text").alias(place), "segments", "in_order")
+               .repartition("conv_id").sortWithinPartitions("conv_id", place).select("conv_id", "segments", "in_order"))
     return ordered.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                    "loss_sha256 string, formatted_chars long")
+                                    "loss_sha256 string, formatted_chars long, n_out_of_order long")
 
 
 class _Reading:
@@ -118,9 +121,9 @@ class _Reading:
     def __init__(self, conv_id: int | None, template: ChatTemplate):
         self.conv_id, self.template = conv_id, template
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.chars = 0
+        self.n_turns = self.loss_chars = self.chars = self.n_out_of_order = 0
 
-    def add(self, segments: list[dict]) -> None:
+    def add(self, segments: list[dict], in_order: bool) -> None:
         t, written = self.template, "".join(s["text"] for s in segments)
         role, _, text = written.removeprefix(t.before).partition(t.between)
         text = t.unescaped(text[:text.index(t.after)])
@@ -131,8 +134,10 @@ class _Reading:
                 self.loss.update(trained.encode())
                 self.loss_chars += len(trained)
         self.n_turns += 1
+        self.n_out_of_order += not in_order
         self.chars += len(written)
 
     def row(self) -> dict:
         return {"conv_id": self.conv_id, "n_turns": self.n_turns, "turns_sha256": self.turns.hexdigest(),
-                "loss_chars": self.loss_chars, "loss_sha256": self.loss.hexdigest(), "formatted_chars": self.chars}
+                "loss_chars": self.loss_chars, "loss_sha256": self.loss.hexdigest(), "formatted_chars": self.chars,
+                "n_out_of_order": self.n_out_of_order}

@@ -109,6 +109,7 @@ def test_chat_comes_back_although_it_quotes_marks(spark):
     read = {r.conv_id: r for r in chat.read_conversations(turns).collect()}
     assert read[1].n_turns == 2 and read[1].loss_chars == len(rows[1][3]) and read[2].loss_chars == 0
     assert {(r.conv_id, r.turn): r.in_order for r in turns.collect()} == {(1, 0): True, (1, 1): True, (2, 0): False}
+    assert (read[1].n_out_of_order, read[2].n_out_of_order) == (0, 1)
 
 
 def test_language_of_unseen_words(spark):
