@@ -64,6 +64,7 @@ def _words(text: str) -> list[bytes]:
 class Notice:
     license: str
     shingles: np.ndarray
+    length: int  # with repeated shingles
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ class Bands:
 
 def prepare_notices(texts: dict[str, tuple[str, ...]] | None = None) -> list[Bands]:
     """Notices grouped by size, each group with as many bands as its smallest notice needs to be retrieved."""
-    notices = [Notice(name, np.unique(_shingles(_words(t)))) for name, ts in (texts or NOTICES).items() for t in ts]
+    each = [(name, _shingles(_words(t))) for name, ts in (texts or NOTICES).items() for t in ts]
+    notices = [Notice(name, np.unique(shingles), len(shingles)) for name, shingles in each]
     groups: dict[int, list[Notice]] = {}
     for notice in notices:
         groups.setdefault(1 << (len(notice.shingles) - 1).bit_length(), []).append(notice)
@@ -94,11 +96,24 @@ def prepare_notices(texts: dict[str, tuple[str, ...]] | None = None) -> list[Ban
     return prepared
 
 
+def _densest(notice: Notice, places: np.ndarray) -> np.ndarray:
+    """Those of the ascending places that lie in the stretch, as long as the notice, that has most of them."""
+    ends = np.searchsorted(places, places + notice.length)
+    first = int(np.argmax(ends - np.arange(len(places))))
+    return places[first:ends[first]]
+
+
 def scan(text: str | None, prepared: list[Bands]) -> list[tuple[str, int, float]]:
-    """(license, first word of the window, containment) for the notices in a text, the best one at each place."""
+    """(license, first word, containment) for the notices in a text.
+
+    Of notices that match the same words the one that explains most of them counts; others
+    need enough shingles in words that are left.
+    """
     shingles = _shingles(_words(text or ""))
     matches = []
     for bands in prepared:
+        if len(shingles) < MIN_CONTAINMENT * min(len(n.shingles) for n in bands.notices):
+            continue
         window = 2 * bands.size
         for begin in range(0, len(shingles), BLOCK_SHINGLES):
             part = shingles[begin:begin + BLOCK_SHINGLES + window]
@@ -107,15 +122,20 @@ def scan(text: str | None, prepared: list[Bands]) -> list[tuple[str, int, float]
             for notice, lowest in zip(bands.notices, bands.lowest):
                 for half in np.flatnonzero((halves == lowest).any(axis=1)):
                     at = begin + int(half) * bands.size
-                    share = float(np.isin(notice.shingles, shingles[at:at + window]).mean())
+                    places = at + np.flatnonzero(np.isin(shingles[at:at + window], notice.shingles))
+                    share = len(np.unique(shingles[places])) / len(notice.shingles)
                     if share >= MIN_CONTAINMENT:
-                        matches.append((share, at, window, notice.license))
+                        matches.append((len(_densest(notice, places)), share, notice, places))
     found: list[tuple[str, int, float]] = []
-    taken: list[tuple[int, int]] = []
-    for share, at, length, name in sorted(matches, key=lambda m: (-m[0], -m[2], m[1], m[3])):
-        if all(at + length <= a or b <= at for a, b in taken):
-            taken.append((at, at + length))
-            found.append((name, at, share))
+    free = np.ones(len(shingles) if matches else 0, dtype=bool)
+    for _, _, notice, places in sorted(matches, key=lambda m: (-m[0], -m[1], m[3][0], m[2].license)):
+        while len(places := places[free[places]]):
+            share = len(np.unique(shingles[places])) / len(notice.shingles)
+            if share < MIN_CONTAINMENT:
+                break
+            taken = _densest(notice, places)
+            free[taken] = False
+            found.append((notice.license, int(taken[0]), share))
     return sorted(found, key=lambda m: m[1])
 
 
@@ -124,8 +144,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     Null, empty and short texts have none; repeated rows are scanned each on its own.
     """
+    prepared = prepare_notices()
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prepared = prepare_notices()
         for batch in batches:
             rows = [(i, *match) for i, text in zip(batch["doc_id"], batch["text"]) for match in scan(text, prepared)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "word", "containment"])

@@ -127,6 +127,13 @@ def test_notices_are_found_inside_long_texts():
     assert licenses.scan("word " * 99, prepared) == [] and licenses.scan(None, prepared) == []
 
 
+def test_notices_side_by_side_are_all_found():
+    prepared = licenses.prepare_notices()
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert [m[0] for m in licenses.scan(both, prepared)] == ["MIT", "Apache-2.0"]
+    assert [m[0] for m in licenses.scan("Released under the MIT License. " * 2, prepared)] == ["MIT", "MIT"]
+
+
 def test_scores_exist_for_every_document_and_for_none(docs):
     scored = fluency.fluency(docs).collect()
     assert len(scored) == docs.count()
