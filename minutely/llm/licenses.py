@@ -3,7 +3,8 @@
 Texts are read in overlapping windows twice as long as a notice, so each
 notice lies whole in one of them.  MinHash values of a window retrieve the
 notices that share any (bands of one value), and the notice's shingles found in
-the window verify the match exactly.
+the window verify the match exactly.  Notices are full license texts, the
+headers that licenses ask for, and short mentions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,9 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from minutely.llm.similar import _mixed
 from minutely.sources.tables import read_table
 
-# Notices by SPDX identifier, in the wording projects commonly use.
+# Full texts, in files named by SPDX identifier.
+FULL_TEXTS = Path(__file__).parent / "license_texts"
+GNU_HEADER = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+              "as published by the Free Software Foundation, either version {version} of the License, or "
+              "(at your option) any later version.")
+# Headers and mentions by SPDX identifier, in the wording projects commonly use.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "AGPL-3.0": (GNU_HEADER.format(work="program", name="Affero General Public License", version="3"),
+                 "This work is licensed under the GNU Affero General Public License, version 3"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",
+                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    "BSD-2-Clause": ("Released under the 2-Clause BSD License",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
                      "Released under the 3-Clause BSD License"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0",
@@ -30,8 +42,15 @@ NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work",),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",
+                GNU_HEADER.format(work="program", name="General Public License", version="2")),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
+                GNU_HEADER.format(work="program", name="General Public License", version="3")),
+    "ISC": ("Released under the ISC License",),
+    "LGPL-2.1": (GNU_HEADER.format(work="library", name="Lesser General Public License", version="2.1"),),
+    "LGPL-3.0": (GNU_HEADER.format(work="library", name="Lesser General Public License", version="3"),),
     "MIT": ("Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
@@ -77,9 +96,15 @@ class Bands:
     lowest: np.ndarray
 
 
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """`NOTICES` and the full texts."""
+    full = {path.stem: (path.read_text(),) for path in sorted(FULL_TEXTS.glob("*.txt"))}
+    return {name: NOTICES.get(name, ()) + full.get(name, ()) for name in sorted({*NOTICES, *full})}
+
+
 def prepare_notices(texts: dict[str, tuple[str, ...]] | None = None) -> list[Bands]:
     """Notices grouped by size, each group with as many bands as its smallest notice needs to be retrieved."""
-    each = [(name, _shingles(_words(t))) for name, ts in (texts or NOTICES).items() for t in ts]
+    each = [(name, _shingles(_words(t))) for name, ts in (texts or known_notices()).items() for t in ts]
     notices = [Notice(name, np.unique(shingles), len(shingles)) for name, shingles in each]
     groups: dict[int, list[Notice]] = {}
     for notice in notices:

@@ -134,6 +134,16 @@ def test_notices_side_by_side_are_all_found():
     assert [m[0] for m in licenses.scan("Released under the MIT License. " * 2, prepared)] == ["MIT", "MIT"]
 
 
+def test_full_texts_and_headers_are_told_apart():
+    prepared = licenses.prepare_notices()
+    for path in licenses.FULL_TEXTS.glob("*.txt"):
+        assert [m[0] for m in licenses.scan("word " * 50 + path.read_text(), prepared)] == [path.stem]
+    header = ("Frobnicate is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+              "option) any later version.")
+    assert [m[0] for m in licenses.scan(header, prepared)] == ["GPL-3.0"]
+
+
 def test_scores_exist_for_every_document_and_for_none(docs):
     scored = fluency.fluency(docs).collect()
     assert len(scored) == docs.count()
