@@ -78,10 +78,11 @@ def boundaries(text: str, start: int) -> list[int]:
     """Where pre-tokens begin in a chunk that starts at `start` of its text.
 
     Only places between two ASCII characters count: every version of the
-    character tables classes those alike.
+    character tables classes those alike.  None follows white space, which is
+    split differently at the end of a string.
     """
     return [start + m.start() for m in regex.finditer(SPLIT_PATTERN, text)
-            if m.start() and text[m.start() - 1] < "\x80" and text[m.start()] < "\x80"]
+            if m.start() and text[m.start() - 1] < "\x80" and text[m.start()] < "\x80" and not text[m.start() - 1].isspace()]
 
 
 def _pieces(long_texts: DataFrame, key: str, chunk: int, overlap: int) -> DataFrame:

@@ -96,6 +96,10 @@ def test_chunked_encoding_equals_whole_and_decodes(spark, docs):
     assert all(bytes(r.raw).decode() == (r.text or "") for r in back)
 
 
+def test_texts_are_not_cut_behind_blank_lines():
+    assert bpe.boundaries("\nNext word", 5) == [10]  # the chunk starts inside a blank line
+
+
 def test_fingerprints_of_short_texts_are_exact(spark):
     rows = spark.createDataFrame([("a b c d e f g", "a b c d e f x"), (None, ""), ("a b c d e f", None)], "a string, b string")
     a, b = fingerprints.fingerprint(rows.a), fingerprints.fingerprint(rows.b)
