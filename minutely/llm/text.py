@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,3 +48,11 @@ def fresh_name(columns: list[str], base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Send a file to all executors, once per session; returns the name that SparkFiles.get takes there."""
+    name = os.path.basename(path)
+    if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
+        spark.sparkContext.addFile(path)
+    return name
