@@ -30,4 +30,4 @@ def test_counts_equal_whole_encoding(spark):
 def test_only_lone_tokens_are_whole():
     tokenizer = Tokenizer.from_file(_path())
     whole = token_counts.whole_tokens(tokenizer)
-    assert " the" in whole and "<|endoftext|>" not in whole and "�" not in whole
+    assert {" the", " ", "\n\n"} <= set(whole) and "<|endoftext|>" not in whole and len(whole) == len(set(whole))
