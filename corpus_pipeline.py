@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.llm import bpe, language, mixing, quality, similar
+from minutely.llm.text import ship_file
 from minutely.sources.workspace import job_area
 
 
@@ -42,7 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with `ids`, their token ids as packed unsigned 32-bit integers."""
-    name = bpe.ship_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
+    name = ship_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
     return bpe.encode_texts(docs, name)
 
 

@@ -1,8 +1,8 @@
 """Language identification by n-gram filters that answer for all languages at once.
 
 Each language has a Bloom filter of the character n-grams common in it.  The
-filters are bit-sliced: one slot holds one bit per language, so a look-up
-returns every language that has the n-gram.  A text's hits per language, less
+filters are bit-sliced: one slot holds one bit per language, in as many 64-bit masks as
+that takes, so a look-up returns every language that has the n-gram.  A text's hits per language, less
 those expected from false positives, decide.
 """
 
@@ -23,18 +23,18 @@ UNKNOWN = "und"
 NGRAM = 4
 SLOTS = 1 << 20
 HASHES = 2
-MAX_LANGUAGES = 64
+MASK_BITS = 64
 # An n-gram belongs to a language if it makes up at least one in so many of its n-grams.
 RARITY = 20_000
-# Texts are learned from until about so many documents have been read.
-SAMPLE_DOCS = 20_000
+# Of each language, about so many documents are learned from, or all if there are fewer.
+SAMPLE_DOCS = 5_000
 BLOCK_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: tuple[str, ...]
-    slots: np.ndarray
+    slots: np.ndarray  # (masks, SLOTS)
     false_positives: np.ndarray
 
 
@@ -76,14 +76,14 @@ def _slots_of(keys: np.ndarray) -> Iterator[np.ndarray]:
 def learn_filters(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
     """Filters from the texts and `lang` of `labelled`; rows without either are passed over.
 
-    At most about `sample_docs` documents are read, chosen by a hash of the text, so the same
-    rows always give the same filters.  Only n-grams common enough reach the Spark driver: no
-    more than `RARITY` per language.
+    At most about `sample_docs` documents of each language are read, chosen by a hash of the text, so
+    the same rows always give the same filters and a rare language is read whole.  Only n-grams
+    common enough reach the Spark driver: no more than `RARITY` per language.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    total = known.count()
-    part = min(1.0, sample_docs / max(total, 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000) + 1)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("docs"))  # one row per language
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("docs") < sample_docs * 1_000_000
+    sample = known.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,15 +101,13 @@ def learn_filters(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
         by_language = common.groupBy("lang").agg(F.collect_list("key").alias("keys")).sort("lang").collect()
     finally:
         counts.unpersist()
-    if len(by_language) > MAX_LANGUAGES:
-        raise ValueError(f"{len(by_language)} languages; one slot has bits for {MAX_LANGUAGES}")
-    slots = np.zeros(SLOTS, dtype=np.uint64)
+    slots = np.zeros((-(-len(by_language) // MASK_BITS), SLOTS), dtype=np.uint64)
     rates = []
-    for bit, row in enumerate(by_language):
-        keys = np.array(row["keys"], dtype=np.int64).view(np.uint64)
-        for at in _slots_of(keys):
-            slots[at] |= np.uint64(1 << bit)
-        rates.append(float(((slots >> np.uint64(bit)) & np.uint64(1)).mean()) ** HASHES)
+    for k, row in enumerate(by_language):
+        mask, bit = slots[k // MASK_BITS], np.uint64(1 << k % MASK_BITS)
+        for at in _slots_of(np.array(row["keys"], dtype=np.int64).view(np.uint64)):
+            mask[at] |= bit
+        rates.append(float((mask & bit != 0).mean()) ** HASHES)
     return LanguageFilters(tuple(r.lang for r in by_language), slots, np.array(rates))
 
 
@@ -124,12 +122,12 @@ def identify(filters: LanguageFilters, text: str | None) -> tuple[str, float]:
     hits, n = np.zeros(len(filters.languages)), 0
     for keys in ngram_keys(text):
         first, *others = _slots_of(keys)
-        masks = filters.slots[first]
+        masks = filters.slots[:, first]
         for at in others:
-            masks = masks & filters.slots[at]
+            masks = masks & filters.slots[:, at]
         n += len(keys)
-        for bit in range(len(hits)):
-            hits[bit] += np.count_nonzero(masks & np.uint64(1 << bit))
+        for k in range(len(hits)):
+            hits[k] += np.count_nonzero(masks[k // MASK_BITS] & np.uint64(1 << k % MASK_BITS))
     if not n:
         return UNKNOWN, 0.0
     shares = np.clip((hits / n - filters.false_positives) / (1 - filters.false_positives), 0, None)

@@ -86,7 +86,7 @@ def _sets(docs: DataFrame, width: int, missing_percent: int | None) -> DataFrame
                     nodes.append(int(_mixed(found, place).sum(dtype=np.uint64).view(np.int64)) if n else None)
                     sizes.append(n)
                     missing = n * (missing_percent or 0) // 100
-                    kept = n if missing_percent is None else 2 * missing + 2
+                    kept = n if missing_percent is None else missing + missing // 2 + 2
                     firsts.append(found[:kept].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -182,7 +182,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     hits = first.join(repeated, "h").groupBy("node").agg(F.count("*").alias("hits"))
     missing = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)  # of the smallest similar node
     likely = (nodes.select("node", "n", "doc_id").join(hits, "node")
-              .where(F.col("hits") >= missing + 2).select("doc_id").distinct().checkpoint())
+              .where(F.col("hits") >= F.floor(missing / 2) + 2).select("doc_id").distinct().checkpoint())
     firsts.unpersist()
 
     texts = _packed(docs).join(likely, "doc_id").distinct()
@@ -223,7 +223,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     members = sizes.join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    lowest = members.where("root IS NOT NULL").groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("component_id"))
+    # Stored first, so that the join meets plain shuffles and can split the members of one large group.
+    lowest = (members.where("root IS NOT NULL").groupBy(F.col("root").alias("of"))
+              .agg(F.min("doc_id").alias("component_id")).checkpoint())
     return members.join(lowest, F.col("root") == F.col("of"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
 from collections import Counter
 
 import pytest
+import tiktoken
 
 from minutely.llm import bpe, chat, fingerprints, fluency, language, licenses, mixing, quality, sharding, similar
+from minutely.llm.text import ship_file
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -88,7 +91,7 @@ def test_shards_balance_and_number_slots(docs):
 
 
 def test_chunked_encoding_equals_whole_and_decodes(spark, docs):
-    name = bpe.ship_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
+    name = ship_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
     whole = {r.doc_id: r.ids for r in bpe.encode_texts(docs, name).collect()}
     cut = {r.doc_id: r.ids for r in bpe.encode_texts(docs, name, chunk=60, overlap=20).collect()}
     assert whole == cut
@@ -180,3 +183,30 @@ def test_empty_tables(docs):
     assert mixing.mix_to_weights(none, mixing.word_count(none.text), mixing.cycled_weights(none)).count() == 0
     assert sharding.kd_shards(none, none.doc_id, [none.doc_id], none.doc_id, n_shards=2).count() == 0
     assert language.learn_filters(none).languages == ()
+
+
+def test_many_languages_and_rare_ones_are_learned(spark):
+    """70 made-up languages, each of its own letters, one of them with two texts among thousands."""
+    letters = [chr(0x4E00 + 8 * k) + chr(0x4E01 + 8 * k) + chr(0x4E02 + 8 * k) for k in range(70)]
+    rows = [(f"{w * 2} {w[::-1] * 2} " * 3 + f" {k}", f"l{n:02}") for n, w in enumerate(letters)
+            for k in range(3000 if n == 3 else 2)]
+    filters = language.learn_filters(spark.createDataFrame(rows, "text string, lang string"), sample_docs=100)
+    assert len(filters.languages) == 70
+    assert [language.identify(filters, w * 2)[0] for w in letters] == [f"l{n:02}" for n in range(70)]
+
+
+def test_long_texts_of_any_script_are_cut_and_equal_the_library(spark):
+    """Chunks of 400 characters of made-up text, mostly without ASCII letters."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
+    texts = ["数据很大,模型在学习。\n\n" * 200, "Straße größer — «été»  \n " * 150, "слово, и ещё! " * 200, "ab" * 3000, "x\n\n" * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "text_key long, text string")
+    name = ship_file(spark, path)
+    rows = bpe.encode_texts(docs, name, raw="coded", chunk=400, overlap=60).collect()
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert list(memoryview(bytes(row.ids)).cast("I")) == library.encode_ordinary(row.text)
+        assert bytes(row.coded).decode() == row.text
+    assert all(len(bpe.boundaries(t[:460], 0)) > 20 for t in texts[:3])
