@@ -56,6 +56,13 @@ def minute_of(ts: str | Column) -> Column:
     return col(ts) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), col(ts)))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970 of a timestamp_ntz, whatever the session's time zone."""
+    since = col(ts) - F.lit("1970-01-01").cast("timestamp_ntz")
+    day, hour, minute, second = (F.extract(F.lit(unit), since) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((day.cast("long") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("long")
+
+
 def masked(c: str | Column, role: str, hidden_from: tuple[str, ...] = ("DEVELOPER",)) -> Column:
     """Null for the listed roles (trimmed, case-insensitive), the value otherwise; keeps the type."""
     value = col(c)

@@ -97,3 +97,24 @@ def task_failure_summary(runs: DataFrame) -> DataFrame:
         F.count(F.when(failed, F.lit(1))).alias("failed"),
         F.max(F.when(failed, F.col("scheduled_time"))).alias("last_failed_at"),
         F.max_by("error_message", F.when(failed, F.struct("scheduled_time", "run_id"))).alias("last_error"))
+
+
+def task_outages(runs: DataFrame) -> DataFrame:
+    """Each unbroken series of a task's runs without success, and the success that ended it.
+
+    Runs in progress are left out, copies of a run count once.  A task runs about once a minute,
+    so its runs in order are few, however many tasks there are.
+    """
+    done = runs.where("state <> 'EXECUTING'").dropDuplicates(["run_id"])
+    at = F.struct("scheduled_time", "run_id")
+    earlier = Window.partitionBy("name").orderBy("scheduled_time", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    succeeded, failed = F.col("state") == "SUCCEEDED", F.col("state") == "FAILED"
+    # A success belongs to the series before it.
+    series = done.withColumn("series", F.count_if(succeeded).over(earlier)).groupBy("name", "series").agg(
+        F.min(F.when(~succeeded, at)).alias("first"), F.max(F.when(~succeeded, at)).alias("last"),
+        F.count_if(~succeeded).alias("runs"), F.count_if(failed).alias("failed"),
+        F.min_by("error_message", F.when(failed, at)).alias("first_error"),
+        F.max(F.when(succeeded, F.col("scheduled_time"))).alias("recovered_at"))
+    return series.where("runs > 0").select(
+        "name", F.col("first.run_id").alias("first_run_id"), F.col("first.scheduled_time").alias("started_at"),
+        F.col("last.scheduled_time").alias("last_run_at"), "runs", "failed", "first_error", "recovered_at")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from minutely.functions.columns import region_name
 from minutely.operators import usage
+from minutely.operators.chargeback import charge_credits
 from minutely.operators.facts import sales
+from minutely.operators.statements import statement_patterns
 from minutely.plans.dashboard import REGION_NAME_SQL, SALE_FACTS_SQL
 from minutely.sources.tables import read_table
 
@@ -51,6 +53,34 @@ SELECT name, CAST(count(*) AS BIGINT) AS runs,
        arg_max_null(error_message, (scheduled_time, run_id)) FILTER (WHERE state = 'FAILED') AS last_error
 FROM runs GROUP BY name"""
 
+# Each pair of a metered interval and an overlapping statement, then the intervals without any.
+CREDIT_CHARGEBACK_SQL = """WITH metered AS (
+    SELECT row_number() OVER () AS id, warehouse_name, start_time, end_time,
+           CAST(credits_used_compute + coalesce(credits_used_cloud_services, 0) AS DOUBLE) AS credits
+    FROM warehouse_metering),
+shared AS (
+    SELECT m.*, q.user_name, q.query_id,
+           epoch_us(least(m.end_time, q.end_time)) - epoch_us(greatest(m.start_time, q.start_time)) AS busy
+    FROM metered m JOIN query_log q ON q.warehouse_name = m.warehouse_name AND q.end_time > q.start_time
+         AND q.start_time < m.end_time AND q.end_time > m.start_time AND m.end_time > m.start_time),
+shares AS (SELECT *, credits * busy / sum(busy) OVER (PARTITION BY id) AS share FROM shared)
+SELECT warehouse_name, user_name, sum(share) AS credits, CAST(count(DISTINCT query_id) AS BIGINT) AS statements
+FROM shares GROUP BY 1, 2
+UNION ALL
+SELECT warehouse_name, NULL, sum(credits), 0 FROM metered WHERE id NOT IN (SELECT id FROM shared) GROUP BY 1"""
+
+TASK_OUTAGES_SQL = """WITH done AS (SELECT DISTINCT * FROM task_runs WHERE state <> 'EXECUTING'),
+numbered AS (
+    SELECT *, row_number() OVER w - row_number() OVER (PARTITION BY name, state = 'SUCCEEDED' ORDER BY scheduled_time, run_id) AS island,
+           min(CASE WHEN state = 'SUCCEEDED' THEN scheduled_time END) OVER (PARTITION BY name ORDER BY scheduled_time, run_id
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_success
+    FROM done WINDOW w AS (PARTITION BY name ORDER BY scheduled_time, run_id))
+SELECT name, arg_min(run_id, (scheduled_time, run_id)) AS first_run_id, min(scheduled_time) AS started_at,
+       max(scheduled_time) AS last_run_at, count(*) AS runs, count(*) FILTER (WHERE state = 'FAILED') AS failed,
+       arg_min_null(error_message, (scheduled_time, run_id)) FILTER (WHERE state = 'FAILED') AS first_error,
+       min(next_success) AS recovered_at
+FROM numbered WHERE state <> 'SUCCEEDED' GROUP BY name, island"""
+
 
 # A sale is late when it was loaded more than this many seconds after it was made.
 LATE_AFTER_SECONDS = 3600
@@ -111,3 +141,18 @@ def quota_thresholds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_failure_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.task_failure_summary(read_table(spark, data_dir, "task_runs"))
+
+
+def credit_chargeback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered credits per warehouse and user, idle time apart."""
+    return charge_credits(read_table(spark, data_dir, "warehouse_metering"), read_table(spark, data_dir, "query_log"))
+
+
+def statement_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring statements with their users, failures and running times."""
+    return statement_patterns(read_table(spark, data_dir, "query_log"))
+
+
+def task_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a load task didn't succeed."""
+    return usage.task_outages(read_table(spark, data_dir, "task_runs"))
