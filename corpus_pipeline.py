@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.llm import bpe, language, mixing, quality, similar
-from minutely.llm.text import ship_file
+from minutely.llm.text import fresh_name, ship_file
 from minutely.sources.workspace import job_area
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in one of the learned languages; others, null and letterless texts go."""
+    """Documents with text in one of the learned languages; others, null and letterless texts go.
+
+    A missing `lang` is filled with the language found, for the next stage to compare with.
+    """
     filters = language.learn_filters(docs)
-    found = docs.withColumn("_found", language.language_of(spark, filters, F.col("text")))
-    return found.where(f"_found.lang <> '{language.UNKNOWN}' AND _found.score > 0").select(*docs.columns)
+    found = fresh_name(docs.columns, "found")
+    known = docs.withColumn(found, language.language_of(spark, filters, F.col("text"))).where(
+        (F.col(found)["lang"] != language.UNKNOWN) & (F.col(found)["score"] > 0))
+    return known.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).select(*[f"`{c}`" for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

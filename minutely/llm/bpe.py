@@ -154,9 +154,11 @@ def encode_texts(docs: DataFrame, ranks_file: str, out: str = "ids", raw: str |
     encoded = (_pieces(texts, key, chunk, overlap).repartition(key, "at")
                .select(key, "at", code(F.col("piece")).alias("part"))
                .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", "part"))).alias("parts")))
-    joined = F.struct(*[F.aggregate("parts", F.lit(b"").cast("binary"), lambda a, p, f=field: F.concat(a, p["part"][f]))
-                        .alias(field) for field in names])
-    whole = keyed.join(encoded.select(key, joined.alias(coded)), key)
+
+    def joined(field: str) -> Column:
+        return F.aggregate("parts", F.lit(b"").cast("binary"), lambda a, p: F.concat(a, p["part"][field])).alias(field)
+
+    whole = keyed.join(encoded.select(key, F.struct(*map(joined, names)).alias(coded)), key)
     return short.unionByName(whole.select(*own, coded)).select(
         *own, *[F.col(f"{coded}.{field}").alias(name) for field, name in names.items()])
 

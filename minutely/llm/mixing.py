@@ -3,9 +3,9 @@
 Every document of a source is expected `target / size` times in the mix.  A
 running sum of those expected copies, shifted by one random offset per source,
 crosses some whole numbers; a document is taken once for each it crosses.
-Documents are lined up by size, and each source tries several random offsets, some
-with expectations raised or lowered by a few percent, and uses the one that meets
-its target most nearly: one huge document would else unbalance a small source.
+Documents are lined up by size class, so that every class gets its share.  Each source
+draws several orders of its classes, with an offset each, and uses the one that meets its
+target most nearly: one huge document would else unbalance a small source.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minutely.llm.text import words_of
+from minutely.llm.text import fresh_name, words_of
 from minutely.sources.tables import read_table
 
 MAX_COPIES = 3
 # Size classes per doubling of the size; documents line up by class first.
 CLASSES_PER_DOUBLING = 4
-# Offsets tried with expectations as they are, and with each of these changes.
-OFFSETS = 24
-TILTS = tuple(k / 100 for k in range(-16, 17, 2) if k)
+# Parts, by hash, in which the documents of a source and class are lined up.  A fixed number, so
+# that the result doesn't depend on the cluster.
+BUCKETS = 512
+DRAWS = 40
 SEED = 17
 
 
@@ -55,52 +56,55 @@ def mix_to_weights(docs: DataFrame, size: Column, weights: DataFrame, max_copies
     `mix` is replaced; empty documents are taken like others.
     """
     own = [c for c in docs.columns if c.lower() != "mix"]
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"), F.col("source"),
                        F.coalesce(size.cast("long"), F.lit(0)).alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("h"))
     rows = rows.withColumn("class", F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING)).withColumn(
-        "bucket", F.pmod("h", F.lit(buckets)))
+        "bucket", F.pmod("h", F.lit(BUCKETS)))
     cell = ["source", "class", "bucket"]
     cells = rows.groupBy(*cell).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     totals = cells.groupBy("source").agg(F.sum("size").alias("size"))
     named = weights.select(F.col("source").alias("of"), "weight")
     targets = target_sizes(totals.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of"), max_copies).select(
         F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
-    before = Window.partitionBy("source").orderBy("class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (cells.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
-              .join(targets, F.col("source").eqNullSafe(F.col("of")))
-              .select(F.col("source").alias("s"), F.col("class").alias("c"), F.col("bucket").alias("b"), "start",
-                      "source_size", "target"))
+    # Where each class begins in every drawn order, and each bucket in its class.
+    draw = F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1)))
+    drawn = (Window.partitionBy("source", "draw").orderBy(F.xxhash64("class", "draw", F.lit(seed)), "class")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    orders = (cells.groupBy("source", "class").agg(F.sum("n").alias("n")).withColumn("draw", draw)
+              .withColumn("begin", F.coalesce(F.sum("n").over(drawn), F.lit(0)))
+              .groupBy("source", "class").agg(F.sort_array(F.collect_list(F.struct("draw", "begin")))["begin"].alias("begins")))
+    begins = orders.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+        F.col("source").alias("s"), F.col("class").alias("c"), "begins", "source_size", "target")
+    before = Window.partitionBy("source", "class").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cells.select(F.col("source").alias("of"), F.col("class").alias("in"), F.col("bucket").alias("b"),
+                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy(*cell).orderBy("size", "h"))
     placed = rows.withColumn("place", place).join(
-        starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c")) & (F.col("bucket") == F.col("b")))
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    end = F.col("start") + F.col("place")
+        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("in")) & (F.col("bucket") == F.col("b")))
+    placed = placed.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c")))
+    expected = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))).otherwise(1.0)
 
-    def copies(offset: Column, tilt: Column) -> Column:
-        step = F.least(expected * (tilt + 1), F.lit(float(max_copies)))
-        return F.least(F.floor(end * step + offset) - F.floor((end - 1) * step + offset), F.lit(max_copies)).cast("int")
+    def copies(k: Column) -> Column:
+        end = F.get("begins", k) + F.col("start") + F.col("place")
+        offset = F.pmod(F.xxhash64("source", k + seed), F.lit(1 << 20)) / (1 << 20)  # so few bits keep whole sums exact
+        taken = F.floor(end * expected + offset) - F.floor((end - 1) * expected + offset)
+        return F.least(taken, F.lit(max_copies)).cast("int")
 
-    def offset(k: int) -> Column:  # twenty bits keep the sums exact for whole expectations
-        return F.pmod(F.xxhash64("source", F.lit(seed + k)), F.lit(1 << 20)) / (1 << 20)
-
-    tries = [(offset(k), F.lit(tilt)) for k, tilt in enumerate((0.0,) * OFFSETS + TILTS)]
     misses = placed.groupBy("source").agg(*[
-        F.struct(F.abs(F.sum(copies(*t) * F.col("size")) - F.first("target")).alias("miss"),
-                 F.first(t[0]).alias("offset"), F.first(t[1]).alias("tilt")).alias(f"t{k}")
-        for k, t in enumerate(tries)])
-    best = F.least(*[f"t{k}" for k in range(len(tries))])
-    chosen = misses.select(F.col("source").alias("for"), best["offset"].alias("offset"), best["tilt"].alias("tilt"))
+        F.struct(F.abs(F.sum(copies(F.lit(k)) * F.col("size")) - F.first("target")).alias("miss"),
+                 F.lit(k).alias("draw")).alias(f"draw{k}") for k in range(DRAWS)])
+    best = F.least(*[f"draw{k}" for k in range(DRAWS)])
+    chosen = misses.select(F.col("source").alias("for"), best["draw"].alias("draw"))
     placed = placed.join(chosen, F.col("source").eqNullSafe(F.col("for")))
-    mix = F.struct("size", "source_size", "target", copies(F.col("offset"), F.col("tilt")).alias("copies"))
+    mix = F.struct("size", "source_size", "target", copies(F.col("draw")).alias("copies"))
     return placed.select("doc.*", mix.alias("mix"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """Each document as often as it was taken, without the column `mix`."""
     own = [F.col(f"`{c}`") for c in mixed.columns if c != "mix"]
-    return mixed.where("mix.copies > 0").select(*own, F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("_copy")
-                                                ).select(*own)
+    copy = F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias(fresh_name(mixed.columns, "copy"))
+    return mixed.where("mix.copies > 0").select(*own, copy).select(*own)
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

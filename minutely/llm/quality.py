@@ -149,6 +149,8 @@ def quality_report(docs: DataFrame, references: References, rules: QualityRules
     Repeated rows are judged alike; an existing column `quality` is replaced.
     """
     mark = "_quality"
+    while any(c.lower().startswith(mark) for c in docs.columns):
+        mark = f"_{mark}"
     df = docs.withColumn(f"{mark}_words", words_of(F.col("text")))
     df = df.withColumn(f"{mark}_chars", F.length(F.array_join(f"{mark}_words", "")))
     df, rest = _with_class_counts(df, F.col("text"), F.col(f"{mark}_chars"), f"{mark}_classes")

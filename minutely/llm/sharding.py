@@ -15,6 +15,8 @@ from minutely.sources.tables import read_table
 # A position along a dimension has 63 bits: 15 of the value, 32 of the text's hash, 16 of the row's.
 ROW_BITS, TEXT_BITS, VALUE_BITS = 16, 32, 15
 ZOOM_BITS = 16
+# Parts, by hash, in which the rows of a shard are numbered.
+SLOT_PARTS = 512
 # Equal texts stay together unless they weigh more than this share of a shard.
 SPLIT_GROUPS_ABOVE = 0.02
 
@@ -47,7 +49,7 @@ def _cuts(rows: DataFrame, n_dimensions: int) -> DataFrame:
                                "cut": F.lit(None).cast("long")})
     for left in range(VALUE_BITS + TEXT_BITS + ROW_BITS - ZOOM_BITS + 1, -1, -ZOOM_BITS):
         here = F.get("at", F.col("axis"))
-        inside = rows.join(found, (F.col("shard") == F.col("node")) & (
+        inside = rows.join(F.broadcast(found), (F.col("shard") == F.col("node")) & (
             F.shiftright(F.shiftright(here, left), ZOOM_BITS) == F.col("bin")))
         state = ["node", "axis", "goal", "small", "cut"]
         bins = inside.groupBy(*state, "below", F.shiftright(here, left).alias("next")).agg(F.sum("weight").alias("w"))
@@ -66,7 +68,7 @@ def _cuts(rows: DataFrame, n_dimensions: int) -> DataFrame:
 
 def kd_shards(docs: DataFrame, weight: Column, dimensions: list[Column], text_hash: Column,
               n_shards: int | None = None, target_weight: int | None = None) -> DataFrame:
-    """Every row of `docs` with its `shard` (0 and up) and `slot` (gapless from 0 within the shard).
+    """Every row of `docs` with its `shard` (int, 0 and up) and `slot` (long, gapless from 0 within the shard).
 
     Give the number of shards, or the weight a shard should reach.  Rows with
     null dimensions count as the lowest value.  Equal texts share a shard
@@ -79,32 +81,39 @@ def kd_shards(docs: DataFrame, weight: Column, dimensions: list[Column], text_ha
                                   *[d.alias(f"d{k}") for k, d in enumerate(dimensions)]),
                       [F.col(f"d{k}") for k in range(len(dimensions))], F.col("text_hash")).select(
                           "doc", "weight", "at")
-    rows = rows.checkpoint()
     if n_shards is None:
-        total = rows.agg(F.sum("weight")).first()[0] or 0
+        total = docs.agg(F.sum(weight.cast("long"))).first()[0] or 0
         n_shards = max(1, round(total / target_weight))
-    rows = rows.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)})
+    # Stored with the first node's number: as a constant it would turn the joins below into cross joins.
+    rows = rows.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)}).checkpoint()
     for _ in range((n_shards - 1).bit_length()):
         cuts = _cuts(rows, len(dimensions))
         below = F.floor(F.col("leaves") / 2).cast("int")
         split, upper = F.col("cut").isNotNull(), F.get("at", F.col("axis")) >= F.col("cut")
-        rows = rows.join(cuts, F.col("shard") == F.col("node"), "left").select(
+        rows = rows.join(F.broadcast(cuts), F.col("shard") == F.col("node"), "left").select(  # at most one row per shard
             "doc", "weight", "at",
             F.when(split & upper, F.col("shard") + below).otherwise(F.col("shard")).alias("shard"),
             F.when(split & upper, F.col("leaves") - below).when(split, below).otherwise(F.col("leaves")).alias("leaves"))
         rows = rows.checkpoint()
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy(F.get("at", F.lit(0)), "doc.doc_id")) - 1
-    return rows.select("doc.*", "shard", slot.alias("slot"))
+    # Numbered in parts and moved up by the sizes of the parts before, so that no task sorts a whole shard.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("at"), F.lit(SLOT_PARTS)))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("shard", "part").agg(F.count("*").alias("n")).select(
+        "shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("at", "doc.doc_id")) - 1
+    return rows.withColumn("place", place).join(starts, ["shard", "part"]).select(
+        "doc.*", "shard", (F.col("start") + F.col("place")).alias("slot"))
 
 
 def document_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 40 shards of near equal bytes, along length, share of non-ASCII text and content."""
+    """All documents in 40 shards of near equal bytes, along length, share of non-ASCII text and of spaces."""
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long")
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", (size + 16).alias("size"), F.crc32(text).alias("text_crc32"), F.length(text).alias("chars"))
+        "doc_id", (size + 16).alias("size"), F.crc32(text).alias("text_crc32"), F.length(text).alias("chars"),
+        (F.length(text) - F.length(F.replace(text, F.lit(" ")))).alias("spaces"))
     sharded = kd_shards(docs, F.col("size"),
-                        [F.log2("size"), F.col("chars") / F.col("size"), F.col("text_crc32")], F.col("text_crc32"),
+                        [F.log2("size"), F.col("chars") / F.col("size"), F.col("spaces") / F.col("size")], F.col("text_crc32"),
                         n_shards=40)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
-                          F.col("slot").cast("int"), F.lit(None).cast("int").alias("grown_shard"))
+                          "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutely.llm.components import connected_components
+from minutely.llm.text import fresh_name
 from minutely.sources.tables import read_table
 
 # Shingles in more nodes than this are indexed in combinations.
@@ -236,14 +237,15 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Documents are told apart by id and text together, so different texts never replace each other
     where ids are null or repeated.  Null ids come last.
     """
+    chosen, place = fresh_name(docs.columns, "chosen"), fresh_name(docs.columns, "place")
     key = F.xxhash64("doc_id", "text")
     groups = similar_groups(docs.select(key.alias("doc_id"), "text"), width, percent).select(
         F.col("doc_id").alias("_key"), "component_id").distinct()
     ids = docs.select(key.alias("_key"), "doc_id").distinct()
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
-    kept = ids.join(groups, "_key").groupBy("component_id").agg(best.alias("best")).select(F.col("best._key").alias("_kept"))
-    first = F.row_number().over(Window.partitionBy("_kept").orderBy(F.length("text")))
-    return (docs.join(kept, key == F.col("_kept")).withColumn("_first", first).where("_first = 1")
+    kept = ids.join(groups, "_key").groupBy("component_id").agg(best.alias("best")).select(F.col("best._key").alias(chosen))
+    first = F.row_number().over(Window.partitionBy(chosen).orderBy(F.length("text")))
+    return (docs.join(kept, key == F.col(chosen)).withColumn(place, first).where(F.col(place) == 1)
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

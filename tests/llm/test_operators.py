@@ -76,12 +76,46 @@ def test_mix_meets_targets_and_limits(docs):
     assert len(mixed) == docs.count() and all(0 <= r.mix.copies <= 3 for r in mixed)
     again = mixing.mix_to_weights(docs, size, mixing.cycled_weights(docs)).collect()
     assert {r.doc_id: r.mix for r in mixed} == {r.doc_id: r.mix for r in again}
-    total, targets = sum(r.mix.size for r in mixed), {r.source: r.mix.target for r in mixed}
-    assert sum(targets.values()) == pytest.approx(total)
+    sources = {r.source: (r.mix.source_size, r.mix.target) for r in mixed}
+    # By hand: what is left is shared by weight, and sources that reach three times their size are full.
+    weights = {s: k % 3 + 1 for k, s in enumerate(sorted(sources, key=lambda s: (s is None, s)))}
+    left, want = sum(r.mix.size for r in mixed), {}
+    while full := {s for s in weights if s not in want and left * weights[s] > 3 * sources[s][0] * sum(
+            w for o, w in weights.items() if o not in want)}:
+        want |= {s: 3 * sources[s][0] for s in full}
+        left = sum(r.mix.size for r in mixed) - sum(want.values())
+    open_weight = sum(w for s, w in weights.items() if s not in want)
+    want |= {s: left * w / open_weight for s, w in weights.items() if s not in want}
+    assert {s: t for s, (_, t) in sources.items()} == pytest.approx(want)
+    for s, (_, target) in sources.items():
+        own = [r.mix for r in mixed if r.source == s]
+        assert abs(sum(m.copies * m.size for m in own) - target) <= max(m.size for m in own)
+
+
+def test_mix_is_the_same_on_any_cluster(spark, docs):
+    before, mixes = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (3, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            mixed = mixing.mix_to_weights(docs, mixing.word_count(docs.text), mixing.cycled_weights(docs))
+            mixes.append({r.doc_id: r.mix for r in mixed.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert mixes[0] == mixes[1]
+
+
+def test_own_columns_of_any_name_are_kept(docs):
+    odd = docs.selectExpr("*", *[f"doc_id AS `{c}`" for c in ("copy", "chosen", "place", "_quality_n", "found", "_own", "a.b")])
+    taken = mixing.take_copies(mixing.mix_to_weights(odd, mixing.word_count(odd.text), mixing.cycled_weights(odd)))
+    for left in (taken, similar.keep_one_of_each(odd), quality.keep_good(odd)):
+        assert left.columns == odd.columns
+        assert all(r.copy == r.place == r._quality_n == r["a.b"] == r.doc_id for r in left.collect())
 
 
 def test_shards_balance_and_number_slots(docs):
-    rows = sharding.kd_shards(docs, docs.doc_id + 100, [docs.doc_id], docs.doc_id, n_shards=4).collect()
+    sharded = sharding.kd_shards(docs, docs.doc_id + 100, [docs.doc_id], docs.doc_id, n_shards=4)
+    assert sharded.schema["slot"].dataType.typeName() == "long"
+    rows = sharded.collect()
     shards: dict[int, list] = {}
     for r in rows:
         shards.setdefault(r.shard, []).append(r)
