@@ -167,27 +167,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
+def _drop_old_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored; it waits for a garbage collection to do so."""
+    spark.sparkContext._jvm.System.gc()
 
-    `component_id` is the smallest doc_id that links lead to, where a link means
-    that at least `percent` (above 50) of two documents' shingles are common.  Documents
-    without words link with nothing.  Repeated rows are returned as often as they come.
-    """
-    firsts = _sets(docs, width, 100 - percent).persist()
-    sizes = firsts.select("doc_id", "n", "node").checkpoint()
+
+def _likely(firsts: DataFrame, percent: int) -> DataFrame:
+    """One doc_id of each node that shares enough of its first shingles with others to have a link."""
     nodes = firsts.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     first = nodes.select("node", F.explode("shingles").alias("h"))
     repeated = first.groupBy("h").agg(F.count("*").alias("df")).where("df > 1").select("h")
     hits = first.join(repeated, "h").groupBy("node").agg(F.count("*").alias("hits"))
     missing = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)  # of the smallest similar node
-    likely = (nodes.select("node", "n", "doc_id").join(hits, "node")
-              .where(F.col("hits") >= F.floor(missing / 2) + 2).select("doc_id").distinct().checkpoint())
-    firsts.unpersist()
+    return (nodes.select("node", "n", "doc_id").join(hits, "node")
+            .where(F.col("hits") >= F.floor(missing / 2) + 2).select("doc_id").distinct().checkpoint())
 
-    texts = _packed(docs).join(likely, "doc_id").distinct()
-    sets = _sets(texts, width, None).select("node", "n", "shingles").persist()
+
+def _indexed(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, n, own, entry): the index entries of each node, and how many of its shingles no other node has."""
     each = sets.select("node", F.explode("shingles").alias("h"))
     shared = each.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
     packed = F.shiftleft(F.least("df", F.lit(1 << 14)), HASH_BITS) + F.shiftrightunsigned("h", 64 - HASH_BITS)
@@ -195,7 +193,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         F.sort_array(F.collect_list(packed)).alias("shared")).join(sets.select("node", "n"), "node")
     ranked = ranked.withColumn("own", F.col("n") - F.size("shared")).where(
         F.col("own") <= F.floor(F.col("n") * (100 - percent) / 100))
-    index = ranked.select("node", "n", "own", F.explode(_index_entries(percent)).alias("entry")).checkpoint()
+    return ranked.select("node", "n", "own", F.explode(_index_entries(percent)).alias("entry")).checkpoint()
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
+
+    `component_id` is the smallest doc_id that links lead to, where a link means
+    that at least `percent` (above 50) of two documents' shingles are common.  Documents
+    without words link with nothing.  Repeated rows are returned as often as they come.
+    """
+    firsts = _sets(docs, width, 100 - percent).persist()
+    sizes = firsts.select("doc_id", "n", "node").checkpoint()
+    likely = _likely(firsts, percent)
+    firsts.unpersist()
+    _drop_old_shuffles(docs.sparkSession)
+
+    texts = _packed(docs).join(likely, "doc_id").distinct()
+    sets = _sets(texts, width, None).select("node", "n", "shingles").persist()
+    index = _indexed(sets, percent)
+    _drop_old_shuffles(docs.sparkSession)
 
     typical = index.groupBy("entry").agg(F.min(F.struct("own", "node", "n")).alias("t"), F.count("*").alias("m"))
     pairs = (index.join(typical.where("m > 1"), "entry").where("node <> t.node")
