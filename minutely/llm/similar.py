@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutely.llm.components import connected_components
-from minutely.llm.text import fresh_name
+from minutely.llm.text import fresh_name, small_batches
 from minutely.sources.tables import read_table
 
 # Shingles in more nodes than this are indexed in combinations.
@@ -203,6 +203,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     that at least `percent` (above 50) of two documents' shingles are common.  Documents
     without words link with nothing.  Repeated rows are returned as often as they come.
     """
+    small_batches(docs.sparkSession)
     firsts = _sets(docs, width, 100 - percent).persist()
     sizes = firsts.select("doc_id", "n", "node").checkpoint()
     likely = _likely(firsts, percent)

@@ -56,3 +56,8 @@ def ship_file(spark: SparkSession, path: str) -> str:
     if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
         spark.sparkContext.addFile(path)
     return name
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to this session's Python workers a few megabytes at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
