@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.operators import landing as ld
-from minutely.operators import products
+from minutely.operators import products, recovery
+from minutely.operators.facts import STAGING_COLUMNS
 from minutely.plans import dashboard
 from minutely.session import keep_json_values
 from minutely.sources.tables import read_table, stream_table
@@ -103,6 +104,35 @@ def staging_rejects_job(spark: SparkSession, data_dir: str, run_id: str | None =
     return pipe.file_rejects.read().unionByName(pipe.element_rejects.read()).select(*ld.REJECT_COLUMNS)
 
 
+def recover_sales(pipe: SalesPipeline, files: DataFrame, batch_id: int) -> None:
+    """Append the readable sales of rejected files and elements to staging, and quarantine the rest.
+
+    Each path is handled once: a later run passes over it, and a run that broke off is done again.
+    """
+    batch = pipe.landed_paths.table.next_batch()
+    counted = ld.counted_uploads(files, pipe.landed_paths.seen(files, before=batch))
+    typed = recovery.typed_strictly(recovery.candidates(counted)).persist()
+    try:
+        loaded = (F.localtimestamp().alias("loaded_at"), F.lit(batch_id + batch).cast("long").alias("batch_id"))
+        pipe.staging.write(typed.where("readable").select(*ld.STAGING_TYPED, *loaded), batch)
+        unreadable = typed.where("NOT readable").select(
+            "file_id", "file_name", "file_pos", F.lit("unreadable").alias("reason"), F.lit(None).cast("string").alias("field"))
+        pipe.element_rejects.write(unreadable, batch)
+        nothing = ld.malformed_files(ld.parse_bodies(counted)).join(typed.select("file_name"), "file_name", "left_anti")
+        pipe.file_rejects.write(nothing, batch)
+        pipe.landed_paths.add(counted, batch)
+    finally:
+        typed.unpersist()
+
+
+def rejected_sales_recovery_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Sales recovered from the stage files and elements that the staging load rejects."""
+    pipe = SalesPipeline(spark, job_area(spark, "rejected_sales_recovery", run_id))
+    pipe.seed_loaded_paths(_feed_paths(spark, data_dir))
+    recover_sales(pipe, read_table(spark, data_dir, "sale_files"), _next_feed_batch(spark, data_dir))
+    return pipe.staging.read().select("file_name", "file_pos", *STAGING_COLUMNS)
+
+
 def _stage_cycle(pipe: SalesPipeline, loaded: DataFrame, first_batch_id: int):
     pipe.seed_loaded_paths(loaded)
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutely.operators import baskets, versions
 from minutely.operators.facts import sales
+from minutely.operators.forecast import forecast_units
 from minutely.plans.dashboard import SALE_FACTS_SQL
 from minutely.sources.tables import read_table
 from minutely.sources.workspace import job_area
 
+LEARNED_DAYS = (dt.date(2025, 9, 1), dt.date(2025, 9, 23))
 SOLD_COLUMNS = ("order_id", "product_id", "region", "quantity", "total_amount", "order_timestamp")
 
 # The state each product was in from a change on, and the last such state before each sale.
@@ -72,3 +76,9 @@ def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = baskets.pair_lift(bought, "basket", "product_id")
     return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("both").alias("orders"),
                         F.col("with_a").alias("orders_a"), F.col("with_b").alias("orders_b"), "lift")
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units of every product in the week after the learned days."""
+    sold = sales(read_table(spark, data_dir, "sale_feed"), "product_id", "quantity", "order_timestamp")
+    return forecast_units(sold.withColumn("day", F.to_date("order_timestamp")), *LEARNED_DAYS)

@@ -16,7 +16,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from minutely.operators import products
+from minutely.operators import products, recovery
 from minutely.plans import dashboard as d
 from minutely.plans import history as h
 from minutely.plans import loading as L
@@ -353,3 +353,60 @@ def test_product_merge_counts_split_and_late_change_batches(spark, tmp_path):
     expected = products.apply_changes(seed, changes).select(*products.DIM_COLUMNS)
     assert sorted(map(str, merge.dimension().select(*products.DIM_COLUMNS).collect())) == sorted(
         map(str, expected.collect()))
+
+
+_DAY_FIRST = re.compile(r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)")
+
+
+def _loose_objects(body):
+    """(position, object) of a body that is no array: one object, one per line, or the longest complete part of an array."""
+    if body.lstrip().startswith("["):
+        for end in sorted((m.end() for m in re.finditer("}", body)), reverse=True):
+            if (elements := _array(body[:end] + "]")) is not None:
+                return list(enumerate(elements))
+        return []
+    for texts in ([body], [line for line in body.splitlines() if line.strip()]):
+        try:
+            return list(enumerate([dict(json.loads(t, parse_float=Decimal)) for t in texts]))
+        except (ValueError, TypeError):
+            continue
+    return []
+
+
+def _recovered(file):
+    elements = _array(file.body)
+    for pos, e in _loose_objects(file.body) if elements is None else enumerate(elements):
+        if not isinstance(e, dict):
+            continue
+        time = e.get("order_timestamp")
+        day_first = _DAY_FIRST.fullmatch(time) if isinstance(time, str) else None
+        if elements is not None and not day_first:
+            continue
+        if day_first:
+            e = {**e, "order_timestamp": "{2}-{1}-{0}T{3}:00".format(*day_first.groups())}
+        texts = all(isinstance(e.get(c), str | None) for c in ("order_id", "product_name", "category", "region"))
+        values, failing = _type(e)
+        if texts and not failing and isinstance(e.get("product_id"), str | int | None):
+            yield file.file_name, pos, *values
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_recovered_sales_match_python_and_are_appended_once(spark, scale):
+    expected = [row for f in _counted(spark, scale) for row in _recovered(f)]
+    assert expected
+    found = L.rejected_sales_recovery_job(spark, data_dir(scale), run_id=f"recovered-{scale}").collect()
+    assert_same_rows(found, expected)
+    if scale == "odd":
+        assert_same_rows(L.rejected_sales_recovery_job(spark, data_dir(scale), run_id=f"recovered-{scale}").collect(), expected)
+        loaded = {(r.file_name, r.file_pos) for r in L.staging_load_job(spark, data_dir(scale)).collect()}
+        assert not loaded & {(r.file_name, r.file_pos) for r in found}
+
+
+def test_only_complete_elements_of_cut_arrays_are_read():
+    # Bodies made up for the test.
+    cases = {'[{"a": "}]"}, {"b": [{}]}, {"c": {"d": 1}': 2, '[{"a": 1}': 1, '[{"a": 1}, ': 1, "[": 0, '[{"a": 1}, "x\\': 1,
+             '[{"a": 1}] x': 0, '[{"a": 1} {"b": 2}': 0, '[{"a": 1}, {"b" 2}, {"c": 3}': 0, '[{"a": 1}, <html>': 0, '[1, {"a": tr': 1,
+             '{"a": 1}\n\n{"b": 2}\n': 2, '{\n"a": 1\n}': 1, '{"a": 1}\n[1]': 0, '{"a": NaN}': 0, "<html>": 0, "": 0, " ": 0}
+    for body, n in cases.items():
+        assert len(recovery.loose_elements(body)) == n, body
+    assert recovery.loose_elements(None) == []

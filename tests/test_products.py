@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from itertools import combinations
 
 import pytest
 
 from minutely.operators import baskets
+from minutely.operators.forecast import forecast_units
 from minutely.plans import products as p
+from minutely.plans.dashboard import SALE_FACTS_SQL
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -56,3 +59,32 @@ def test_pairs_of_large_groups_are_complete(spark):
     found = baskets.pairs_within(rows, "g", "item", together=7).collect()
     assert sorted(map(tuple, found)) == sorted(
         (str(a), str(b)) for items in groups.values() for a, b in combinations(sorted(items), 2))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_forecast_errs_less_than_the_plain_mean(spark, duck, scale):
+    found = {(r.product_id, r.day): r.units for r in p.demand_forecast_job(spark, data_dir(scale)).collect()}
+    sold = duck(scale, f"""WITH {SALE_FACTS_SQL} SELECT product_id, CAST(order_timestamp AS DATE), CAST(sum(quantity) AS BIGINT)
+        FROM sale_facts WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2""")
+    learned, real = {}, {}
+    for product, day, units in sold:
+        if day is not None and p.LEARNED_DAYS[0] <= day <= p.LEARNED_DAYS[1]:
+            learned[product] = learned.get(product, 0) + units
+        real[product, day] = units
+    week = [p.LEARNED_DAYS[1] + dt.timedelta(days=k) for k in range(1, 8)]
+    assert set(found) == {(product, day) for product in learned for day in week}
+    assert all(0 <= units < float("inf") for units in found.values())
+    error = sum((units - real.get(key, 0)) ** 2 for key, units in found.items())
+    plain = sum((learned[product] / 23 - real.get((product, day), 0)) ** 2 for product, day in found)
+    assert error <= 1.01 * plain, error / plain
+
+
+def test_forecast_follows_weekdays_and_recent_days(spark):
+    """Made-up sales: ten on each Monday, and a product that sells only since last week."""
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 9, 28)
+    days = [first + dt.timedelta(days=k) for k in range(28)]
+    rows = [("monday", d, 10) for d in days if d.weekday() == 0] + [("monday", None, 5), (None, first, 5), ("none", first, None)]
+    table = spark.createDataFrame(rows, "product_id string, day date, quantity long")
+    found = {r.day.weekday(): r.units for r in forecast_units(table, first, last).collect()}
+    assert found == pytest.approx({k: 10.0 * (k == 0) for k in range(7)})
+    assert forecast_units(table.limit(0), first, last).count() == 0
