@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minutely.llm.text import fresh_name, ship_file, small_batches
+from minutely.llm.text import fresh_name, ship_file, save_resources
 from minutely.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -138,7 +138,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, out: str = "ids", raw: str |
     one chunk and are encoded where they are; only longer ones are shuffled, once
     per distinct text, so repeated rows cost nothing more.
     """
-    small_batches(docs.sparkSession)
+    save_resources(docs.sparkSession)
     names = {"ids": out, "raw": raw} if raw else {"ids": out}
     replaced = {name.lower() for name in names.values()}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in replaced])

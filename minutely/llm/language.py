@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutely.llm.text import small_batches
+from minutely.llm.text import save_resources
 from minutely.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -81,7 +81,7 @@ def learn_filters(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     the same rows always give the same filters and a rare language is read whole.  Only n-grams
     common enough reach the Spark driver: no more than `RARITY` per language.
     """
-    small_batches(labelled.sparkSession)
+    save_resources(labelled.sparkSession)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = known.groupBy("lang").agg(F.count("*").alias("docs"))  # one row per language
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("docs") < sample_docs * 1_000_000
@@ -140,7 +140,7 @@ def identify(filters: LanguageFilters, text: str | None) -> tuple[str, float]:
 
 def language_of(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
     """Struct (lang, score) for each text."""
-    small_batches(spark)
+    save_resources(spark)
     shared = spark.sparkContext.broadcast(filters)
 
     @F.pandas_udf("lang string, score double")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutely.llm.text import fresh_name, small_batches
+from minutely.llm.text import fresh_name, save_resources
 
 # Every difference modulo 13 is one between two of these residues.
 MODULUS = 13
@@ -202,7 +202,7 @@ def periodic_runs(text: Column) -> Column:
 
 def with_runs(docs: DataFrame, runs: str = "runs", collapsed: str = "collapsed") -> DataFrame:
     """Every row of `docs` with its text's periodic runs and collapsed text (columns of these names are replaced)."""
-    small_batches(docs.sparkSession)
+    save_resources(docs.sparkSession)
     kept = [c for c in docs.columns if c.lower() not in (runs.lower(), collapsed.lower())]
     found = fresh_name(docs.columns, "found")
     zipped = F.arrays_zip(*[F.col(f"{found}.{c}s").alias(c) for c in ("start", "length", "period")])

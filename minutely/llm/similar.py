@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutely.llm.components import connected_components
-from minutely.llm.text import fresh_name, small_batches
+from minutely.llm.text import fresh_name, save_resources
 from minutely.sources.tables import read_table
 
 # Shingles in more nodes than this are indexed in combinations.
@@ -167,11 +167,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def _drop_old_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored; it waits for a garbage collection to do so."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def _likely(firsts: DataFrame, percent: int) -> DataFrame:
     """One doc_id of each node that shares enough of its first shingles with others to have a link."""
     nodes = firsts.where("node IS NOT NULL").groupBy("node").agg(
@@ -203,17 +198,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     that at least `percent` (above 50) of two documents' shingles are common.  Documents
     without words link with nothing.  Repeated rows are returned as often as they come.
     """
-    small_batches(docs.sparkSession)
+    save_resources(docs.sparkSession)
     firsts = _sets(docs, width, 100 - percent).persist()
     sizes = firsts.select("doc_id", "n", "node").checkpoint()
     likely = _likely(firsts, percent)
     firsts.unpersist()
-    _drop_old_shuffles(docs.sparkSession)
 
     texts = _packed(docs).join(likely, "doc_id").distinct()
     sets = _sets(texts, width, None).select("node", "n", "shingles").persist()
     index = _indexed(sets, percent)
-    _drop_old_shuffles(docs.sparkSession)
 
     typical = index.groupBy("entry").agg(F.min(F.struct("own", "node", "n")).alias("t"), F.count("*").alias("m"))
     pairs = (index.join(typical.where("m > 1"), "entry").where("node <> t.node")

@@ -58,6 +58,11 @@ def ship_file(spark: SparkSession, path: str) -> str:
     return name
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to this session's Python workers a few megabytes at a time, however long they are."""
+def save_resources(spark: SparkSession) -> None:
+    """Settings of this session for work on whole texts.
+
+    Texts reach Python workers a few megabytes at a time, however long they are, and
+    shuffle files are deleted when their query ends, not when the driver next collects garbage.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

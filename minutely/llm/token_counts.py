@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minutely.llm.text import ship_file, small_batches
+from minutely.llm.text import ship_file, save_resources
 from minutely.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -96,7 +96,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, out: str = "n_tokens
     Texts are counted whole, without begin or end tokens.  Null and empty texts
     have none.  Repeated rows are counted each time, and no rows give no rows.
     """
-    small_batches(docs.sparkSession)
+    save_resources(docs.sparkSession)
     name = ship_file(docs.sparkSession, tokenizer_path)
     whole = docs.sparkSession.sparkContext.broadcast(whole_tokens(Tokenizer.from_file(tokenizer_path)))
 
