@@ -84,19 +84,17 @@ def mix_to_weights(docs: DataFrame, size: Column, weights: DataFrame, max_copies
     placed = placed.join(begins, F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c")))
     expected = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))).otherwise(1.0)
 
-    def copies(k: Column) -> Column:
-        end = F.get("begins", k) + F.col("start") + F.col("place")
-        offset = F.pmod(F.xxhash64("source", k + seed), F.lit(1 << 20)) / (1 << 20)  # so few bits keep whole sums exact
+    def copies(begin: Column, draw: Column) -> Column:
+        end = begin + F.col("start") + F.col("place")
+        offset = F.pmod(F.xxhash64("source", draw + seed), F.lit(1 << 20)) / (1 << 20)  # so few bits keep whole sums exact
         taken = F.floor(end * expected + offset) - F.floor((end - 1) * expected + offset)
         return F.least(taken, F.lit(max_copies)).cast("int")
 
-    misses = placed.groupBy("source").agg(*[
-        F.struct(F.abs(F.sum(copies(F.lit(k)) * F.col("size")) - F.first("target")).alias("miss"),
-                 F.lit(k).alias("draw")).alias(f"draw{k}") for k in range(DRAWS)])
-    best = F.least(*[f"draw{k}" for k in range(DRAWS)])
-    chosen = misses.select(F.col("source").alias("for"), best["draw"].alias("draw"))
+    tried = placed.select("*", F.posexplode("begins").alias("draw", "begin")).groupBy("source", "draw").agg(
+        F.abs(F.sum(copies(F.col("begin"), F.col("draw")) * F.col("size")) - F.first("target")).alias("miss"))
+    chosen = tried.groupBy(F.col("source").alias("for")).agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
     placed = placed.join(chosen, F.col("source").eqNullSafe(F.col("for")))
-    mix = F.struct("size", "source_size", "target", copies(F.col("draw")).alias("copies"))
+    mix = F.struct("size", "source_size", "target", copies(F.get("begins", F.col("draw")), F.col("draw")).alias("copies"))
     return placed.select("doc.*", mix.alias("mix"))
 
 
