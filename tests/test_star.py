@@ -65,6 +65,16 @@ def test_heavy_hitters_guarantees(spark, duck, scale):
     assert all(abs(v - float(exact[p])) <= 0.005 * total for p, v in got.items())
 
 
+def test_heavy_hitters_among_many_more_keys_than_counters(spark):
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 10 = 0 THEN 'hot' WHEN id % 25 = 1 THEN 'warm' ELSE string(id) END AS k", "id % 3 + 1 AS w")
+    exact = {r.k: r.w for r in rows.groupBy("k").agg(F.sum("w").alias("w")).collect()}
+    total = sum(exact.values())
+    summary = a.sketches.weight_summary(rows.repartition(5), "k", "w", counters=50).where("key IS NOT NULL")
+    assert summary.count() <= 5 * 50
+    found = {r.k: r.est for r in a.sketches.heavy_hitters(rows.repartition(5), "k", "w", 0.035, counters=50).collect()}
+    assert set(found) == {"hot", "warm"} and all(exact[k] - total / 50 <= est <= exact[k] for k, est in found.items())
+
+
 def test_totals_and_prices_round_once(spark):
     from minutely.plans.star import price_sales
     catalog = spark.createDataFrame([(1, "a", "c", 0.0049999996), (2, "b", "c", 2.67499999999999), (3, "d", "c", 2.675)],
