@@ -95,3 +95,24 @@ def shared_objects(grants: DataFrame, objects: DataFrame) -> DataFrame:
     shares = usage_flags(expand(in_force(grants).where(F.col("grantee_type") == "SHARE"), objects))
     return (shares.where((F.col("privilege") == "SELECT") & (F.col("object_type") == "TABLE") & F.col("has_usage"))
             .select(F.col("grantee").alias("share_name"), "object_name").dropDuplicates())
+
+
+def role_access(grants: DataFrame, objects: DataFrame, log: DataFrame) -> DataFrame:
+    """(role, object_name, may_read, reads, users, last_read): what each role may read and what it really read.
+
+    Reading takes a granting privilege on a table or view that exists, and usage of
+    its database and schema.  A null role in the log is a role of its own.
+    """
+    existing = objects.where(F.col("dropped_at").isNull() & F.col("object_type").isin(*DATA_TYPES)).select(
+        F.concat_ws(".", "database_name", "schema_name", "object_name").alias("object_name"))
+    granted = usage_flags(expand(in_force(grants).where("grantee_type = 'ROLE'"), objects)).where(
+        F.col("has_usage") & F.col("privilege").isin("SELECT", "OWNERSHIP", "ALL PRIVILEGES"))
+    may = granted.join(existing, "object_name", "left_semi").select(F.col("grantee").alias("role"), "object_name").distinct()
+    read = (log.select("role_name", "user_name", "query_start_time", F.explode(F.array_distinct("objects_accessed")).alias("name"))
+            .where("name IS NOT NULL").groupBy(F.col("role_name").alias("role"), F.col("name").alias("object_name")).agg(
+                F.count("*").alias("reads"), F.count_distinct("user_name").alias("users"),
+                F.max("query_start_time").alias("last_read")))
+    both = may.withColumn("may_read", F.lit(True)).unionByName(read.withColumn("may_read", F.lit(False)), allowMissingColumns=True)
+    return both.groupBy("role", "object_name").agg(
+        F.max("may_read").alias("may_read"), F.coalesce(F.max("reads"), F.lit(0)).alias("reads"),
+        F.coalesce(F.max("users"), F.lit(0)).alias("users"), F.max("last_read").alias("last_read"))

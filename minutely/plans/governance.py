@@ -103,6 +103,27 @@ FROM reads GROUP BY 1, 2"""
 
 # --- DataFrame plans -----------------------------------------------------------------
 
+ROLE_ACCESS_REVIEW_SQL = """WITH live AS (SELECT * FROM grants WHERE grantee_type = 'ROLE' AND revoked_at IS NULL),
+existing AS (
+    SELECT object_type, database_name AS db, database_name || '.' || schema_name AS sch,
+           database_name || '.' || schema_name || '.' || object_name AS name
+    FROM db_objects WHERE dropped_at IS NULL AND object_type IN ('TABLE', 'VIEW', 'MATERIALIZED VIEW')),
+may AS (
+    SELECT DISTINCT g.grantee AS role, e.name
+    FROM live g JOIN existing e ON (g.scope = 'OBJECT' AND g.target = e.name)
+         OR (g.object_type = e.object_type AND ((g.scope = 'ALL_IN_SCHEMA' AND g.target = e.sch)
+                                                OR (g.scope = 'ALL_IN_DATABASE' AND g.target = e.db)))
+    WHERE g.privilege IN ('SELECT', 'OWNERSHIP', 'ALL PRIVILEGES')
+      AND (g.grantee, e.db) IN (SELECT (grantee, target) FROM live WHERE privilege = 'USAGE')
+      AND (g.grantee, e.sch) IN (SELECT (grantee, target) FROM live WHERE privilege = 'USAGE')),
+entries AS (
+    SELECT query_id, role_name AS role, user_name, query_start_time, unnest(list_distinct(objects_accessed)) AS name FROM access_log),
+been AS (
+    SELECT role, name, count(*) AS reads, count(DISTINCT user_name) AS users, max(query_start_time) AS last_read
+    FROM entries WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(m.role, b.role) AS role, coalesce(m.name, b.name) AS object_name, m.name IS NOT NULL AS may_read,
+       coalesce(reads, 0) AS reads, coalesce(users, 0) AS users, last_read
+FROM may m FULL JOIN been b ON m.role = b.role AND m.name = b.name"""
 
 def role_mask(facts: DataFrame, role: str) -> DataFrame:
     """The fact as `role` reads it: revenue hidden from the developer role, rows unchanged."""
@@ -217,3 +238,8 @@ def share_export_job(spark: SparkSession, data_dir: str, run_id: str | None = No
     shared = access.shared_objects(read_table(spark, data_dir, "grants"), read_table(spark, data_dir, "db_objects"))
     tables = {FACT_TABLE: fact_sales(read_table(spark, data_dir, "sale_feed"))}
     return publish_shares(spark, shared, tables, job_area(spark, "share_export", run_id))
+
+
+def role_access_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every role, the tables and views it may read or has read."""
+    return access.role_access(*[read_table(spark, data_dir, t) for t in ("grants", "db_objects", "access_log")])

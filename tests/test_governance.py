@@ -19,6 +19,7 @@ CASES = [
     (g.privilege_gaps_job, g.PRIVILEGE_GAPS_SQL),
     (g.share_export_job, g.SHARE_EXPORT_SQL),
     (g.tagged_column_access_job, g.TAGGED_COLUMN_ACCESS_SQL),
+    (g.role_access_review_job, g.ROLE_ACCESS_REVIEW_SQL),
 ]
 
 
