@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minutely.llm.text import fresh_name, ship_file, save_resources
+from minutely.llm.text import fresh_name, save_resources, ship_file
 from minutely.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"

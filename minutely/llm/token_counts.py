@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minutely.llm.text import ship_file, save_resources
+from minutely.llm.text import save_resources, ship_file
 from minutely.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
