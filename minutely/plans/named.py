@@ -45,19 +45,49 @@ _MATRIX_COLUMNS = """CASE WHEN grouping(year_start) = 1 THEN 'all' WHEN grouping
        CASE WHEN grouping(month_start) = 0 THEN month_start WHEN grouping(quarter_start) = 0 THEN quarter_start
             WHEN grouping(year_start) = 0 THEN year_start END AS period_start,
        grouping(region) = 1 AS all_regions, region, grouping(category) = 1 AS all_categories, category,
-       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue, CAST(sum(units) AS BIGINT) AS units,
-       count(DISTINCT order_id) AS orders"""
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue, CAST(sum(units) AS BIGINT) AS units"""
 _MATRIX_GROUPS = "GROUP BY ROLLUP (year_start, quarter_start, month_start), CUBE (region, category)"
 
-# Lines of one order in one month, region and category are added up before they go into all their groups.
+# An order counts once in every group that it has lines in.  With its lines sorted by some columns, a line enters a new
+# group of the first n columns if it shares fewer than n with the line before.  These sort orders begin with the columns
+# of every group.
+_DIMENSIONS = ("year_start", "quarter_start", "month_start", "region", "category")
+_SORT_ORDERS = (("region", "category", "year_start", "quarter_start", "month_start"),
+                ("category", "year_start", "quarter_start", "month_start"),
+                ("year_start", "region", "quarter_start", "month_start"),
+                ("year_start", "quarter_start", "month_start"))
+
+
+def _shared_columns(lines: str) -> str:
+    """`lines` with shared_<k>: how many leading columns of sort order k a line shares with the one before (first: -1)."""
+    for k, columns in enumerate(_SORT_ORDERS):
+        differs = " ".join(f"WHEN NOT last.{c} <=> {c} THEN {n}" for n, c in enumerate(columns))
+        lines = (f"SELECT * EXCEPT (last), CASE WHEN last IS NULL THEN -1 {differs} ELSE {len(columns)} END AS shared_{k} "
+                 f"FROM (SELECT *, lag(struct({', '.join(columns)})) OVER (PARTITION BY order_id ORDER BY {', '.join(columns)}) "
+                 f"AS last FROM ({lines}))")
+    return lines
+
+
+# By grouping_id() of the matrix: whether a line is the first of its order in the group.
+_ENTERS = {sum(1 << i for i, c in enumerate(reversed(_DIMENSIONS)) if c not in columns[:n]): f"shared_{k} < {n}"
+           for k, columns in enumerate(_SORT_ORDERS) for n in range(len(columns) + 1)}
+
+# Lines of one order in one month, region and category are added up, then all orders of a month, region and category;
+# only those sums go into all their groups.
 SALES_MATRIX = f"""WITH lines AS (
     SELECT make_date(c.year, 1, 1) AS year_start, make_date(c.year, 3 * c.q - 2, 1) AS quarter_start,
            make_date(c.year, c.month, 1) AS month_start, f.region, p.category, f.order_id,
            sum(f.total_amount) AS revenue, sum(f.quantity) AS units
     FROM {DATABASE}.fact_sales f JOIN {DATABASE}.dim_calendar c ON c.date_key = f.sale_date
          JOIN {DATABASE}.dim_product p ON p.product_id = f.product_id
-    GROUP BY ALL)
-SELECT {_MATRIX_COLUMNS} FROM lines {_MATRIX_GROUPS}"""
+    GROUP BY ALL),
+cells AS (
+    SELECT {", ".join(_DIMENSIONS)}, sum(revenue) AS revenue, sum(units) AS units,
+           {", ".join(f"count_if(order_id IS NOT NULL AND {enters}) AS orders_{group}" for group, enters in _ENTERS.items())}
+    FROM ({_shared_columns("SELECT * FROM lines")}) GROUP BY {", ".join(_DIMENSIONS)})
+SELECT {_MATRIX_COLUMNS},
+       CASE grouping_id() {" ".join(f"WHEN {group} THEN sum(orders_{group})" for group in _ENTERS)} END AS orders
+FROM cells {_MATRIX_GROUPS}"""
 
 SALES_MATRIX_SQL = f"""WITH {d.SALE_FACTS_SQL}, {d.PRODUCT_DIMENSION_SQL}, lines AS (
     SELECT CAST(date_trunc('year', order_timestamp) AS DATE) AS year_start,
@@ -65,7 +95,7 @@ SALES_MATRIX_SQL = f"""WITH {d.SALE_FACTS_SQL}, {d.PRODUCT_DIMENSION_SQL}, lines
            CAST(date_trunc('month', order_timestamp) AS DATE) AS month_start,
            {d.REGION_NAME_SQL} AS region, p.category, order_id, total_amount AS revenue, quantity AS units
     FROM sale_facts f JOIN dim_product p USING (product_id) WHERE year(order_timestamp) BETWEEN 2025 AND 2027)
-SELECT {_MATRIX_COLUMNS} FROM lines {_MATRIX_GROUPS}"""
+SELECT {_MATRIX_COLUMNS}, count(DISTINCT order_id) AS orders FROM lines {_MATRIX_GROUPS}"""
 
 
 def store_star(spark: SparkSession, feed: DataFrame) -> None:
