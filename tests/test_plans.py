@@ -43,6 +43,12 @@ def test_jobs_run_without_python_udfs(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_copies_are_sorted_only_after_the_shuffle(spark):
+    """A sort before it would hold a whole split of the stored table in one task."""
+    plan = _plan(g.role_mask_job(spark, data_dir("sf0.001")))
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(d.tot_orders_job(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
