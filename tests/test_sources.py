@@ -72,3 +72,15 @@ def test_kpi_snapshot_serves_all_views(spark, duck):
     assert_same_rows(spark.sql("SELECT * FROM spm").collect(), duck("odd", d.SALES_PER_MINUTE_SQL))
     assert_same_rows(spark.sql("SELECT * FROM average_value").collect(), duck("odd", d.AVERAGE_ORDER_VALUE_SQL))
     assert snap["tot_units"] == snap["tot_orders"] == snap["average_value"] == 1
+
+
+def test_json_batches_fill_their_files(spark, tmp_path):
+    """Rows of many small producer files share files, and no checksum files lie beside them."""
+    made_up = spark.range(250).selectExpr(
+        "7L AS batch_id", "concat('f', id DIV 2) AS file_name", "CAST(id % 2 AS int) AS file_pos", "concat('o', id) AS order_id",
+        "'p' AS product_id", "'n' AS product_name", "'c' AS category", "id AS quantity", "CAST(1 AS decimal(10,2)) AS unit_price",
+        "CAST(id AS decimal(10,2)) AS total_amount", "'r' AS region", "TIMESTAMP_NTZ '2025-09-01 00:00:00' AS order_timestamp")
+    stage.write_json_batches(made_up, str(tmp_path / "out"))
+    assert [f.suffix for f in (tmp_path / "out" / "batch_id=7").iterdir()] == [".gz"] * 3
+    back = stage.read_json_batches(spark, str(tmp_path / "out"))
+    assert sorted(r.quantity for r in back.collect()) == list(range(250))
