@@ -410,3 +410,13 @@ def test_only_complete_elements_of_cut_arrays_are_read():
     for body, n in cases.items():
         assert len(recovery.loose_elements(body)) == n, body
     assert recovery.loose_elements(None) == []
+
+
+def test_uploads_of_one_stored_file_are_parsed_by_several_tasks(spark, tmp_path):
+    made_up = spark.range(0, 64, 1, 1).selectExpr(
+        "id AS file_id", "concat('f', id) AS file_name", "TIMESTAMP_NTZ '2025-09-01 00:00:00' AS staged_at",
+        """concat('["', array_join(transform(sequence(1, 1600), i -> sha2(concat(id, '-', i), 256)), '","'), '"]') AS body""")
+    made_up.write.parquet(str(tmp_path / "files"))
+    landed = SalesPipeline(spark, str(tmp_path / "pipe")).land_batch(spark.read.parquet(str(tmp_path / "files")), 0)
+    assert landed.count() == 64 * 1600
+    assert len(list((tmp_path / "pipe" / "landing" / "batch=0").glob("part-*"))) > 1
