@@ -5,8 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from minutely.operators import masking
+from minutely.operators import masking, spread
 from minutely.plans import governance as g
 from tests.conftest import assert_same_rows, data_dir
 
@@ -71,3 +72,14 @@ def test_every_share_gets_a_whole_independent_copy(spark, tmp_path):
     missing = spark.createDataFrame([("SHARE_B", "MISSING")], shared.schema)
     with pytest.raises(ValueError, match="MISSING"):  # a granted table is never left out in silence
         g.publish_shares(spark, missing, {"FACT": table}, str(tmp_path))
+
+
+def _largest_share(df) -> int:
+    """The most rows in one partition."""
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_large_facts_are_dealt_to_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 100)
+    read = g.role_mask_job(spark, data_dir("sf0.001"))
+    assert _largest_share(read) < 200 < read.count() / 8
