@@ -59,3 +59,9 @@ def test_sale_windows_are_partitioned(spark):
     plan = _plan(d.sales_by_region_job(spark, data_dir("sf0.001")))
     assert "hashpartitioning(file_name" in plan
     assert "SinglePartition" not in plan
+
+
+def test_first_sales_of_products_are_sorted_only_after_the_shuffle(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/sale_feed.parquet")
+    plan = _plan(d.product_dimension(feed))
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
