@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from minutely.functions.columns import minute_of, region_name
 from minutely.operators.facts import SALE_KEY, first_copies
+from minutely.operators.spread import sort_tasks
 from minutely.streaming.tables import BatchTable, KeyRegistry
 
 
@@ -42,7 +43,7 @@ class IncrementalAggregate:
             previous = self.snapshot(before=batch)
             merged = (previous.unionByName(delta).groupBy(*self.keys)
                       .agg(*[F.sum(m).alias(m) for m in self.measures]))
-            self.seen.add(new, batch)
+            self.seen.add(new, batch, sort_tasks(rows))
             self.snapshots.write(merged, batch)
         finally:
             new.unpersist()

@@ -10,6 +10,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from minutely.session import build_session
 
@@ -74,3 +75,8 @@ def assert_same_rows(spark_rows, duck_rows):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def writing_tasks(df) -> int:
+    """How many tasks wrote the stored files that `df` reads."""
+    return df.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()

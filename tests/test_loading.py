@@ -16,7 +16,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from minutely.operators import products, recovery
+from minutely.operators import products, recovery, spread
 from minutely.plans import dashboard as d
 from minutely.plans import history as h
 from minutely.plans import loading as L
@@ -24,7 +24,7 @@ from minutely.sources.tables import read_table
 from minutely.streaming import aggregates as agg
 from minutely.streaming.pipeline import SalesPipeline, run_available, start
 from minutely.streaming.positions import FeedConsumer
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, writing_tasks
 
 SCALES = ["sf0.01", "odd"]
 
@@ -420,3 +420,12 @@ def test_uploads_of_one_stored_file_are_parsed_by_several_tasks(spark, tmp_path)
     landed = SalesPipeline(spark, str(tmp_path / "pipe")).land_batch(spark.read.parquet(str(tmp_path / "files")), 0)
     assert landed.count() == 64 * 1600
     assert len(list((tmp_path / "pipe" / "landing" / "batch=0").glob("part-*"))) > 1
+
+
+def test_large_loads_are_written_by_more_tasks_than_the_session_sets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 20)
+    pipe = SalesPipeline(spark, str(tmp_path))
+    pipe.load_facts_batch(read_table(spark, data_dir("sf0.001"), "sale_feed"), 0)
+    keys = spark.read.parquet(pipe.fact_keys.table.path)
+    assert writing_tasks(spark.read.parquet(pipe.fact.path)) > 8
+    assert writing_tasks(keys) > keys.select("bucket").distinct().count()
