@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from minutely.operators import masking, spread
 from minutely.plans import governance as g
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, writing_tasks
 
 CASES = [
     (g.role_mask_job, g.ROLE_MASK_SQL),
@@ -83,3 +83,8 @@ def test_large_facts_are_dealt_to_more_tasks_than_the_session_sets(spark, monkey
     monkeypatch.setattr(spread, "SORTED_ROWS", 100)
     read = g.role_mask_job(spark, data_dir("sf0.001"))
     assert _largest_share(read) < 200 < read.count() / 8
+
+
+def test_large_tagged_facts_are_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 100)
+    assert writing_tasks(g.masked_fact_read_job(spark, data_dir("sf0.001"))) > 8
