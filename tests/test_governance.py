@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from minutely.operators import masking, spread
 from minutely.plans import governance as g
+from minutely.sources.workspace import job_area
 from tests.conftest import assert_same_rows, data_dir, writing_tasks
 
 CASES = [
@@ -88,3 +90,11 @@ def test_large_facts_are_dealt_to_more_tasks_than_the_session_sets(spark, monkey
 def test_large_tagged_facts_are_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
     monkeypatch.setattr(spread, "SORTED_ROWS", 100)
     assert writing_tasks(g.masked_fact_read_job(spark, data_dir("sf0.001"))) > 8
+
+
+def test_large_shared_copies_are_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 100)
+    run_id = uuid.uuid4().hex
+    copy = g.share_export_job(spark, data_dir("sf0.001"), run_id).first()
+    path = f"{job_area(spark, 'share_export', run_id)}/{copy.share_name}/{copy.object_name}"
+    assert writing_tasks(spark.read.parquet(path)) > 8
