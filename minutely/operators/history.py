@@ -33,10 +33,11 @@ def latest_minus(df: DataFrame, column: str, seconds: int) -> Column:
 
 
 def write_copy(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-               sort_by: tuple[str, ...] = ()) -> None:
+               sort_by: tuple[str, ...] = (), num_partitions: int | None = None) -> None:
     """Write an independent copy (a new table; later changes to the source do not reach it)."""
     if partition_by:
-        write_partitioned(df, path, partition_by, sort_by=sort_by, spread_by=tuple(df.columns))
+        write_partitioned(df, path, partition_by, sort_by=sort_by, spread_by=tuple(df.columns),
+                          num_partitions=num_partitions)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -61,9 +62,9 @@ class LoggedTable:
     def log_path(self) -> str:
         return f"{self.root}/deletes"
 
-    def create(self, df: DataFrame) -> None:
+    def create(self, df: DataFrame, num_partitions: int | None = None) -> None:
         folders = (self.folder_by,) if self.folder_by else ()
-        write_copy(df, self.rows_path, folders)
+        write_copy(df, self.rows_path, folders, num_partitions=num_partitions)
         (df.select(*self.key, *folders).limit(0).withColumn("_version", F.lit(None).cast("int"))
          .write.mode("overwrite").parquet(f"{self.log_path}/v={0:08d}"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from minutely.operators import history, products
 from minutely.operators.facts import fact_sales
+from minutely.operators.spread import sort_tasks
 from minutely.sources.tables import read_table
 from minutely.sources.workspace import job_area
 
@@ -93,8 +94,9 @@ def _facts_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def table_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent, writable copy of the sales fact, granted to the receiving team's role."""
     area = job_area(spark, "table_snapshot")
-    history.write_copy(fact_sales(read_table(spark, data_dir, "sale_feed")).select(*FACT_OUTPUT),
-                       f"{area}/fact_sales_clone", partition_by=("sale_date",), sort_by=("region",))
+    feed = read_table(spark, data_dir, "sale_feed")
+    history.write_copy(fact_sales(feed).select(*FACT_OUTPUT), f"{area}/fact_sales_clone",
+                       partition_by=("sale_date",), sort_by=("region",), num_partitions=sort_tasks(feed))
     (spark.createDataFrame([("ROLE", "marketing_team", "ALL PRIVILEGES", "OBJECT", "TABLE",
                              "fact_sales_clone")],
                            "grantee_type string, grantee string, privilege string, scope string, "
@@ -120,7 +122,7 @@ def snapshot_at_offset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _restored_then_deleted(spark: SparkSession, data_dir: str) -> tuple[history.LoggedTable, int]:
     feed = read_table(spark, data_dir, "sale_feed")
     table = history.LoggedTable(spark, job_area(spark, "sales_fact_restore"), folder_by="sale_date")
-    table.create(history.sales_as_of(feed, RESTORE_CUT).select(*FACT_OUTPUT))
+    table.create(history.sales_as_of(feed, RESTORE_CUT).select(*FACT_OUTPUT), sort_tasks(feed))
     version = table.delete_where(F.col("sale_date") == F.lit(DELETED_SALE_DATE).cast("date"))
     return table, version
 

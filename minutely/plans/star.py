@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from minutely.functions.columns import as_printed, printed_price
 from minutely.operators.facts import fact_sales, sales
+from minutely.operators.spread import sort_tasks
 from minutely.plans.dashboard import PRODUCT_DIMENSION_SQL, SALE_FACTS_SQL, calendar, product_dimension
 from minutely.sources.tables import read_table, write_partitioned
 from minutely.sources.workspace import job_area
@@ -185,7 +186,8 @@ def reload_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact clustered by date and region; count what reads back per (date, region)."""
     path = job_area(spark, "fact_clustered_write") + "/fact_sales"
-    write_clustered(fact_sales(_feed(spark, data_dir)), path)
+    feed = _feed(spark, data_dir)
+    write_clustered(fact_sales(feed), path, sort_tasks(feed))
     return spark.read.parquet(path).groupBy("sale_date", "region").agg(F.count(F.lit(1)).alias("rows"))
 
 

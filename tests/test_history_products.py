@@ -8,9 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from minutely.operators import products
+from minutely.operators import products, spread
 from minutely.plans import history as h
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, writing_tasks
 
 CASES = [
     (h.table_snapshot_job, h.TABLE_SNAPSHOT_SQL),
@@ -104,3 +104,8 @@ def test_catalog_price_taken_as_printed(spark):
                                "row_no bigint, product_name string, category string, price double")
     got = {r.product_id: r.unit_price for r in products.catalog_dimension(df).collect()}
     assert got == {"1": Decimal("2.68"), "2": None, "3": Decimal("1.01")}
+
+
+def test_a_large_snapshot_is_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 100)
+    assert writing_tasks(h.table_snapshot_job(spark, data_dir("sf0.001"))) > 8
