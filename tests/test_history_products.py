@@ -109,3 +109,8 @@ def test_catalog_price_taken_as_printed(spark):
 def test_a_large_snapshot_is_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
     monkeypatch.setattr(spread, "SORTED_ROWS", 100)
     assert writing_tasks(h.table_snapshot_job(spark, data_dir("sf0.001"))) > 8
+
+
+def test_a_large_earlier_state_is_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 100)
+    assert writing_tasks(h.snapshot_at_offset_job(spark, data_dir("sf0.001"))) > 8
