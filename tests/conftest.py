@@ -80,3 +80,17 @@ def assert_same_rows(spark_rows, duck_rows):
 def writing_tasks(df) -> int:
     """How many tasks wrote the stored files that `df` reads."""
     return df.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+
+
+def store_made_up_sales(spark, folder: str, count: int) -> str:
+    """Store a feed of `count` sales, made up for the tests, under `folder`; returns the folder."""
+    spark.range(count).selectExpr(
+        "concat('O', id) AS order_id", "string(id % 50) AS product_id", "concat('Item ', id % 50) AS product_name",
+        "'Toys' AS category", "id % 3 + 1 AS quantity", "decimal(2.50) AS unit_price",
+        "cast(2.50 * (id % 3 + 1) AS decimal(10,2)) AS total_amount", "'Europe' AS region",
+        "timestamp_ntz'2025-09-01 10:00:00' AS order_timestamp", "concat('f', id div 10) AS file_name",
+        "int(id % 10) AS file_pos",
+        # The last sale is loaded two days after the others.
+        f"timestamp_ntz'2025-09-01 11:00:00' + make_dt_interval(if(id = {count - 1}, 2, 0)) AS loaded_at",
+        "bigint(1) AS batch_id").write.parquet(f"{folder}/sale_feed.parquet")
+    return folder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from minutely.operators import masking, spread
 from minutely.plans import governance as g
 from minutely.sources.workspace import job_area
-from tests.conftest import assert_same_rows, data_dir, writing_tasks
+from tests.conftest import assert_same_rows, data_dir, store_made_up_sales, writing_tasks
 
 CASES = [
     (g.role_mask_job, g.ROLE_MASK_SQL),
@@ -98,3 +98,19 @@ def test_large_shared_copies_are_written_by_more_tasks_than_the_session_sets(spa
     copy = g.share_export_job(spark, data_dir("sf0.001"), run_id).first()
     path = f"{job_area(spark, 'share_export', run_id)}/{copy.share_name}/{copy.object_name}"
     assert writing_tasks(spark.read.parquet(path)) > 8
+
+
+def _store_fact_object(spark, folder):
+    (spark.createDataFrame([("sales_db", "analytics", "fact_sales", "TABLE", None, ["total_amount:revenue_tag=money"])],
+                           "database_name string, schema_name string, object_name string, object_type string, "
+                           "dropped_at timestamp_ntz, column_tags array<string>")
+     .write.parquet(f"{folder}/db_objects.parquet"))
+
+
+def test_tasks_that_store_tagged_facts_are_not_merged_above_their_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 1000)
+    folder = store_made_up_sales(spark, str(tmp_path), 4000)
+    _store_fact_object(spark, folder)
+    read = g.masked_fact_read_job(spark, folder)
+    assert writing_tasks(read) >= 4
+    assert (read.count(), read.where("total_amount IS NOT NULL").count()) == (4000, 0)
