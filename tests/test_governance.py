@@ -114,3 +114,19 @@ def test_tasks_that_store_tagged_facts_are_not_merged_above_their_share(spark, t
     read = g.masked_fact_read_job(spark, folder)
     assert writing_tasks(read) >= 4
     assert (read.count(), read.where("total_amount IS NOT NULL").count()) == (4000, 0)
+
+
+def test_tasks_that_write_shared_copies_are_not_merged_above_their_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 1000)
+    folder = store_made_up_sales(spark, str(tmp_path), 4000)
+    _store_fact_object(spark, folder)
+    (spark.createDataFrame([("SHARE", "partner", "USAGE", "OBJECT", "DATABASE", "sales_db", None),
+                            ("SHARE", "partner", "USAGE", "OBJECT", "SCHEMA", "sales_db.analytics", None),
+                            ("SHARE", "partner", "SELECT", "OBJECT", "TABLE", g.FACT_TABLE, None)],
+                           "grantee_type string, grantee string, privilege string, scope string, "
+                           "object_type string, target string, revoked_at timestamp_ntz")
+     .write.parquet(f"{folder}/grants.parquet"))
+    run_id = uuid.uuid4().hex
+    assert [tuple(r) for r in g.share_export_job(spark, folder, run_id).collect()] == [("partner", g.FACT_TABLE, 4000)]
+    path = f"{job_area(spark, 'share_export', run_id)}/partner/{g.FACT_TABLE}"
+    assert writing_tasks(spark.read.parquet(path)) >= 4
