@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from minutely.operators import products, spread
 from minutely.plans import history as h
-from tests.conftest import assert_same_rows, data_dir, writing_tasks
+from tests.conftest import assert_same_rows, data_dir, store_made_up_sales, writing_tasks
 
 CASES = [
     (h.table_snapshot_job, h.TABLE_SNAPSHOT_SQL),
@@ -114,3 +114,10 @@ def test_a_large_snapshot_is_written_by_more_tasks_than_the_session_sets(spark,
 def test_a_large_earlier_state_is_written_by_more_tasks_than_the_session_sets(spark, monkeypatch):
     monkeypatch.setattr(spread, "SORTED_ROWS", 100)
     assert writing_tasks(h.snapshot_at_offset_job(spark, data_dir("sf0.001"))) > 8
+
+
+def test_tasks_that_write_an_earlier_state_are_not_merged_above_their_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 1000)
+    copy = h.snapshot_at_offset_job(spark, store_made_up_sales(spark, str(tmp_path), 4001))
+    assert writing_tasks(copy) >= 4
+    assert copy.count() == 4000
