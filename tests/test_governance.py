@@ -116,9 +116,9 @@ def test_tasks_that_store_tagged_facts_are_not_merged_above_their_share(spark, t
     assert (read.count(), read.where("total_amount IS NOT NULL").count()) == (4000, 0)
 
 
-def test_tasks_that_write_shared_copies_are_not_merged_above_their_share(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spread, "SORTED_ROWS", 1000)
-    folder = store_made_up_sales(spark, str(tmp_path), 4000)
+def _export_made_up_sales(spark, folder, count):
+    """Export `count` made-up sales to the one share that may read them; returns the result and the copy."""
+    store_made_up_sales(spark, folder, count)
     _store_fact_object(spark, folder)
     (spark.createDataFrame([("SHARE", "partner", "USAGE", "OBJECT", "DATABASE", "sales_db", None),
                             ("SHARE", "partner", "USAGE", "OBJECT", "SCHEMA", "sales_db.analytics", None),
@@ -127,6 +127,19 @@ def test_tasks_that_write_shared_copies_are_not_merged_above_their_share(spark,
                            "object_type string, target string, revoked_at timestamp_ntz")
      .write.parquet(f"{folder}/grants.parquet"))
     run_id = uuid.uuid4().hex
-    assert [tuple(r) for r in g.share_export_job(spark, folder, run_id).collect()] == [("partner", g.FACT_TABLE, 4000)]
-    path = f"{job_area(spark, 'share_export', run_id)}/partner/{g.FACT_TABLE}"
-    assert writing_tasks(spark.read.parquet(path)) >= 4
+    result = [tuple(r) for r in g.share_export_job(spark, folder, run_id).collect()]
+    return result, spark.read.parquet(f"{job_area(spark, 'share_export', run_id)}/partner/{g.FACT_TABLE}")
+
+
+def test_tasks_that_write_shared_copies_are_not_merged_above_their_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 1000)
+    result, copy = _export_made_up_sales(spark, str(tmp_path), 4000)
+    assert result == [("partner", g.FACT_TABLE, 4000)]
+    assert writing_tasks(copy) >= 4
+
+
+def test_the_largest_shared_copies_are_dealt_out_without_holding_whole_splits_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 10)
+    result, copy = _export_made_up_sales(spark, str(tmp_path), 4000)
+    assert result == [("partner", g.FACT_TABLE, 4000)]
+    assert 100 < writing_tasks(copy) <= 200  # Spark writes up to 200 shares straight to files
