@@ -121,3 +121,10 @@ def test_tasks_that_write_an_earlier_state_are_not_merged_above_their_share(spar
     copy = h.snapshot_at_offset_job(spark, store_made_up_sales(spark, str(tmp_path), 4001))
     assert writing_tasks(copy) >= 4
     assert copy.count() == 4000
+
+
+def test_the_largest_earlier_states_are_dealt_out_without_holding_whole_splits_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "SORTED_ROWS", 10)
+    copy = h.snapshot_at_offset_job(spark, store_made_up_sales(spark, str(tmp_path), 4001))
+    assert 100 < writing_tasks(copy) <= 200  # Spark writes up to 200 shares straight to files
+    assert copy.count() == 4000
